@@ -133,3 +133,34 @@ def last_entry_per_key(parsed: DataFrame, key: str, *columns: str) -> DataFrame:
     latest = F.max_by(F.struct(*columns), F.struct("path", "line_no"))
     return (ok.groupBy(key).agg(latest.alias("e"))
             .select(key, *(F.col(f"e.{c}").alias(c) for c in columns)))
+
+
+def with_status(parsed: DataFrame) -> DataFrame:
+    """Adds ``status``: 'valid' or 'rejected', for one-pass partitioned writes."""
+    return parsed.withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")))
+
+
+def parsed_ratings(lines: DataFrame) -> DataFrame:
+    """Valid rating lines of each path's earliest copy:
+    ``path, line_no, user_id, movie_id, rating, ts``."""
+    source = earliest_copies(lines) if "landed_at" in lines.columns else lines
+    return valid(parse_rating_lines(source),
+                 "path", "line_no", "user_id", "movie_id", "rating", "ts")
+
+
+def user_profiles(lines: DataFrame) -> DataFrame:
+    """``user_id, gender, age, occupation, zip`` from each user's last valid line."""
+    return last_entry_per_key(parse_user_lines(lines), "user_id",
+                              "gender", "age", "occupation", "zip")
+
+
+def movie_catalogue(lines: DataFrame) -> DataFrame:
+    """``movie_id, raw_title, raw_genres`` from each movie's last valid line."""
+    return last_entry_per_key(parse_movie_lines(lines), "movie_id", "raw_title", "raw_genres")
+
+
+def key_totals(lines: DataFrame) -> DataFrame:
+    """``name, total``: 64-bit sums of the counts of well-formed ``name,count`` lines."""
+    ok = valid(parse_count_lines(lines), "name", "count")
+    return ok.groupBy("name").agg(F.sum(F.col("count").cast("bigint")).alias("total"))
