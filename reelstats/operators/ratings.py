@@ -58,9 +58,20 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
                  F.max("ts").alias("last_ts")))
 
 
+def utc_date(epoch_seconds: Column) -> Column:
+    """The UTC calendar date of epoch seconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(epoch_seconds / F.lit(86400)).cast("int"))
+
+
+def utc_date_of(timestamp: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(
+        F.floor(F.unix_micros(timestamp) / F.lit(86_400_000_000)).cast("int"))
+
+
 def month_of(ts: Column) -> Column:
     """First day of the UTC calendar month of epoch seconds, NULL for NULL."""
-    return F.trunc(F.to_date(F.timestamp_seconds(ts)), "month")
+    return F.trunc(utc_date(ts), "month")
 
 
 def monthly_activity(ratings: DataFrame) -> DataFrame:
