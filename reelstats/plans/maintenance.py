@@ -12,6 +12,7 @@ fresh state below the checkpoint folder and return the resulting table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,7 +50,8 @@ def merge_daily_totals(spark: SparkSession, ratings: DataFrame, state_dir: str,
                 .join(F.broadcast(merged_days), "day", "left_anti"))
     # Per-day partial totals: one row per (day, movie), the unit that is merged.
     per_day = (arrivals.groupBy("day", "movie_id")
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").cast("bigint").alias("total")))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").cast("bigint").alias("total"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
     pending = sorted(r.day for r in per_day.select("day").distinct().collect())
     step = max_days_per_commit or max(len(pending), 1)
     version = done[-1] if done else 0
@@ -65,6 +67,7 @@ def merge_daily_totals(spark: SparkSession, ratings: DataFrame, state_dir: str,
         versioned.write_version(spark.createDataFrame([(d,) for d in days], DAYS_SCHEMA),
                                 days_root, version)
         done = done + [version]
+    per_day.unpersist()
     return len(pending)
 
 
@@ -94,8 +97,17 @@ def write_ratings_by_month(ratings: DataFrame, table_path: str,
                            max_records_per_file: int = 5_000_000) -> None:
     """Write clean ratings partitioned by ``month`` (NULL months in their own
     folder); months present in ``ratings`` replace their folders, other
-    months stay as they are."""
-    monthly = rating_ops.with_month(rating_ops.clean_ratings(ratings))
+    months stay as they are.
+
+    Rows are range-partitioned on ``(month, user_id)`` before the duplicate
+    removal, which reuses that partitioning: every task then holds a slice
+    of one or two months and writes few files, and a month larger than a
+    task is spread over several tasks.
+    """
+    ranged = rating_ops.with_month(rating_ops.valid_ratings(ratings)).repartitionByRange(
+        "month", "user_id")
+    monthly = ranged.dropDuplicates(rating_ops.RATING_COLUMNS + ["month"]).select(
+        *rating_ops.RATING_COLUMNS, "month")
     (monthly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("month").parquet(table_path))
