@@ -113,6 +113,14 @@ COUNT_LINE_REJECTS_SQL = _ALL + """
 SELECT path, line_no, line, reason FROM parsed_counts WHERE reason IS NOT NULL
 """
 
+USER_LINE_REJECTS_SQL = _ALL + """
+SELECT path, line_no, line, reason FROM parsed_users WHERE reason IS NOT NULL
+"""
+
+MOVIE_LINE_REJECTS_SQL = _ALL + """
+SELECT path, line_no, line, reason FROM parsed_movies WHERE reason IS NOT NULL
+"""
+
 PARSED_RATINGS_SQL = _ALL + "SELECT * FROM ratings"
 
 USER_PROFILES_SQL = _ALL + "SELECT * FROM users"

@@ -77,6 +77,11 @@ def favourite_genres_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.favourite_genres_by_gender(*_tables(spark, data_dir))
 
 
+def favourite_genres_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres ranked within each gender by how many kept ratings they receive."""
+    return genres.favourite_genres_by_gender(*_tables(spark, data_dir), by="n")
+
+
 def favourite_genres_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.favourite_genres_by_age_band(*_tables(spark, data_dir))
 

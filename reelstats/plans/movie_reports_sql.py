@@ -129,6 +129,13 @@ SELECT gender,
 FROM genre_gender
 """
 
+FAVOURITE_GENRES_BY_COUNT_SQL = _COMMON + """
+SELECT gender,
+       CAST(row_number() OVER (PARTITION BY gender ORDER BY n DESC, genre) AS INTEGER) AS rank,
+       genre, n, avg_rating
+FROM genre_gender
+"""
+
 FAVOURITE_GENRES_BY_AGE_BAND_SQL = _COMMON + """
 , s AS (
   SELECT u.age, g.genre, count(*) AS n, avg(v.rating) AS avg_rating

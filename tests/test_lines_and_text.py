@@ -10,6 +10,8 @@ from .conftest import assert_matches_sql, data_dir
 CASES = [
     (line_reports.rating_line_rejects, line_reports_sql.RATING_LINE_REJECTS_SQL),
     (line_reports.count_line_rejects, line_reports_sql.COUNT_LINE_REJECTS_SQL),
+    (line_reports.user_line_rejects, line_reports_sql.USER_LINE_REJECTS_SQL),
+    (line_reports.movie_line_rejects, line_reports_sql.MOVIE_LINE_REJECTS_SQL),
     (line_reports.parsed_ratings, line_reports_sql.PARSED_RATINGS_SQL),
     (line_reports.user_profiles, line_reports_sql.USER_PROFILES_SQL),
     (line_reports.movie_catalogue, line_reports_sql.MOVIE_CATALOGUE_SQL),
