@@ -24,6 +24,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.session import materialize
+
 USER, MOVIE = "user", "movie"
 
 
@@ -75,14 +77,14 @@ def fit_joint_biases(train: DataFrame, reg_user: float = 10.0, reg_movie: float
     # x = 0, r = b, z = r / diag, p = z
     state = (users.unionByName(movies)
              .select("kind", "id", "diag", F.lit(0.0).alias("x"), F.col("b").alias("r"),
-                     (F.col("b") / F.col("diag")).alias("p"))
-             .checkpoint())
+                     (F.col("b") / F.col("diag")).alias("p")))
+    state = materialize(state)
     rz = _total(state, F.col("r") * F.col("r") / F.col("diag"))
     norm0 = rz ** 0.5
     iterations = 0
     while iterations < max_iter and norm0 > 0.0 and rz ** 0.5 > rel_tol * norm0:
         # The only checkpoint of the iteration: the state with A p attached.
-        with_ap = _matvec(pairs, state).checkpoint()
+        with_ap = materialize(_matvec(pairs, state))
         alpha = rz / _total(with_ap, F.col("p") * F.col("ap"))
         r_new = F.col("r") - F.lit(alpha) * F.col("ap")
         rz_new = _total(with_ap, r_new * r_new / F.col("diag"))

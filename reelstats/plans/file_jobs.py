@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.operators import genres, prediction, rankings, words
-from reelstats.session import scratch_path
+from reelstats.session import materialize, scratch_path
 from reelstats.sources import lines as parse
 from reelstats.sources import readback, sinks, tables
 from reelstats.sources.files import read_lines
@@ -101,7 +101,7 @@ def best_rated_movies_job(spark: SparkSession, ratings_path: str, users_path: st
     _require_new(spark, output_path)
     rated, users, movies = _movie_inputs(spark, ratings_path, users_path, movies_path,
                                          input_format)
-    best = rankings.top_rated_movies(rated, users, movies, k, min_each).checkpoint()
+    best = materialize(rankings.top_rated_movies(rated, users, movies, k, min_each))
     sinks.write_scores(best, output_path)
     return best
 
@@ -115,14 +115,14 @@ def gender_gap_movies_job(spark: SparkSession, ratings_path: str, users_path: st
     rated, users, movies = _movie_inputs(spark, ratings_path, users_path, movies_path,
                                          input_format)
     # The eligible set is bounded by the catalogue; compute it once for both lists.
-    eligible = rankings.eligible_movie_scores(rated, users, movies, min_each).checkpoint()
+    eligible = materialize(rankings.eligible_movie_scores(rated, users, movies, min_each))
     lists = []
     for name, sign in (("male", 1.0), ("female", -1.0)):
         scored = eligible.withColumn("score", F.col("gap") * F.lit(sign))
         ranked = rankings.top_k(scored, k, [F.desc("score"), F.asc("movie_id")])
         lists.append(ranked.select(F.lit(name).alias("list"), "rank", "movie_id", "title",
                                    "score"))
-    both = lists[0].unionByName(lists[1]).checkpoint()
+    both = materialize(lists[0].unionByName(lists[1]))
     sinks.write_gender_lists(both.where(F.col("list") == "male"),
                              both.where(F.col("list") == "female"), output_path)
     return both
@@ -136,12 +136,22 @@ def favourite_genres_job(spark: SparkSession, ratings_path: str, users_path: str
     return genres.favourite_genres_by_gender(rated, users, movies)
 
 
+def _parsed_split(spark: SparkSession, ratings_path: str, input_format: str):
+    """Training and test rows of the valid rating lines.
+
+    Parsing takes a shuffle (earliest copy per path) and the models read the
+    rows several times, so the split is materialised once in the checkpoint
+    folder and every model reads that.
+    """
+    rated = parse.parsed_ratings(read_lines_landed(spark, ratings_path, input_format))
+    split = materialize(prediction.split_sides(rated))
+    return prediction.train_rows(split), prediction.test_rows(split)
+
+
 def rating_model_evaluation_job(spark: SparkSession, ratings_path: str,
                                 input_format: str = "text") -> DataFrame:
     """Split rating files 70/30 and score the three baselines: ``model, mse``."""
-    rated = parse.parsed_ratings(read_lines_landed(spark, ratings_path, input_format))
-    split = prediction.split_sides(rated)
-    train, test = prediction.train_rows(split), prediction.test_rows(split)
+    train, test = _parsed_split(spark, ratings_path, input_format)
     return prediction.compare_models(test, prediction.baseline_models(train))
 
 
@@ -149,9 +159,7 @@ def rating_prediction_job(spark: SparkSession, ratings_path: str,
                           input_format: str = "text") -> DataFrame:
     """Predict every test rating from training ratings with the damped bias model:
     ``path, line_no, user_id, movie_id, rating, prediction``."""
-    rated = parse.parsed_ratings(read_lines_landed(spark, ratings_path, input_format))
-    split = prediction.split_sides(rated)
-    train, test = prediction.train_rows(split), prediction.test_rows(split)
+    train, test = _parsed_split(spark, ratings_path, input_format)
     predicted = prediction.bias_model(train)(test)
     return predicted.select("path", "line_no", "user_id", "movie_id", "rating", "prediction")
 

@@ -36,8 +36,13 @@ def _bad(value: Column, text: Column) -> Column:
 
 
 def earliest_copies(landed: DataFrame) -> DataFrame:
-    """Lines of each path's earliest landed copy; later re-deliveries drop out."""
-    first = landed.groupBy("path").agg(F.min("landed_at").alias("landed_at"))
+    """Lines of each path's earliest landed copy; later re-deliveries drop out.
+
+    The per-path table has one row per file, far fewer than lines; it is
+    broadcast after a size check so the lines themselves are not shuffled.
+    """
+    from reelstats.operators.joins import broadcast_if_small
+    first = broadcast_if_small(landed.groupBy("path").agg(F.min("landed_at").alias("landed_at")))
     return landed.join(first, ["path", "landed_at"], "left_semi")
 
 
