@@ -71,15 +71,25 @@ def favourite_genres_by_occupation(ratings: DataFrame, users: DataFrame,
 
 
 def gender_gap_by_genre(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """``genre, n_male, n_female, avg_male, avg_female, gap`` for genres rated by both."""
-    stats = genre_gender_stats(ratings, users, movies)
-    male = stats.where(F.col("gender") == "M").select(
-        "genre", F.col("n").alias("n_male"), F.col("avg_rating").alias("avg_male"))
-    female = stats.where(F.col("gender") == "F").select(
-        "genre", F.col("n").alias("n_female"), F.col("avg_rating").alias("avg_female"))
-    return (male.join(female, "genre")
-            .select("genre", "n_male", "n_female", "avg_male", "avg_female",
-                    (F.col("avg_male") - F.col("avg_female")).alias("gap")))
+    """``genre, n_male, n_female, avg_male, avg_female, gap`` for genres rated by both.
+
+    One aggregation with conditional sums over the per-movie, per-gender
+    totals, so the ratings are read and joined to users once.
+    """
+    per_movie = _per_movie(kept_ratings(ratings, users), "gender")
+    male, female = F.col("gender") == "M", F.col("gender") == "F"
+
+    def total(cond, col):
+        return F.sum(F.when(cond, F.col(col)))
+
+    stats = (per_movie.join(explode_genres(movies), "movie_id").groupBy("genre")
+             .agg(total(male, "n").alias("n_male"), total(female, "n").alias("n_female"),
+                  total(male, "total").alias("t_male"), total(female, "total").alias("t_female"))
+             .where(F.col("n_male").isNotNull() & F.col("n_female").isNotNull()))
+    avg_male = F.col("t_male") / F.col("n_male")
+    avg_female = F.col("t_female") / F.col("n_female")
+    return stats.select("genre", "n_male", "n_female", avg_male.alias("avg_male"),
+                        avg_female.alias("avg_female"), (avg_male - avg_female).alias("gap"))
 
 
 def genre_popularity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
