@@ -78,6 +78,7 @@ def materialize(df):
     released once the checkpoint files exist.
     """
     from pyspark import StorageLevel
+    checkpoint_root(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     result = cached.checkpoint(eager=True)
     cached.unpersist()
