@@ -99,15 +99,12 @@ def write_ratings_by_month(ratings: DataFrame, table_path: str,
     folder); months present in ``ratings`` replace their folders, other
     months stay as they are.
 
-    Rows are range-partitioned on ``(month, user_id)`` before the duplicate
-    removal, which reuses that partitioning: every task then holds a slice
-    of one or two months and writes few files, and a month larger than a
-    task is spread over several tasks.
+    Exact copies are removed by a hash aggregate that combines copies
+    map-side, so even a row copied very many times costs one row per task
+    in the shuffle; the hash spreads every month over all tasks, and each
+    task writes its rows sorted by month, one open file at a time.
     """
-    ranged = rating_ops.with_month(rating_ops.valid_ratings(ratings)).repartitionByRange(
-        "month", "user_id")
-    monthly = ranged.dropDuplicates(rating_ops.RATING_COLUMNS + ["month"]).select(
-        *rating_ops.RATING_COLUMNS, "month")
+    monthly = rating_ops.with_month(rating_ops.clean_ratings(ratings)).sortWithinPartitions("month")
     (monthly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("month").parquet(table_path))

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from reelstats.functions.text import words
 from reelstats.operators import rankings
 from reelstats.operators.movies import clean_titles
+from reelstats.operators.users import gendered_users
 from reelstats.operators.ratings import RATING_COLUMNS, utc_date, valid_ratings
 from reelstats.plans import maintenance
 from reelstats.sources import lines as parse
@@ -130,25 +131,37 @@ _GENDER_TOTALS = T.StructType([
 def stream_top_rated_movies(spark: SparkSession, landing: str, users: DataFrame,
                             movies: DataFrame, state_dir: str, k: int = 10,
                             min_each: int = 10, max_files_per_trigger: int | None = None) -> None:
-    """Keep per-movie counts by gender in the state store and, after every
-    micro-batch, fold its changes into a per-movie snapshot and rewrite the
-    top-k ranking from it.  Late rows are never dropped."""
-    kept = rankings.kept_ratings(_ratings(spark, landing, max_files_per_trigger), users)
-    totals = kept.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").cast("bigint").alias("total"),
-        F.count_if(F.col("gender") == "M").alias("n_male"),
-        F.count_if(F.col("gender") == "F").alias("n_female"))
+    """Keep per-movie counts by gender up to date and rewrite the top-k ranking
+    after every micro-batch.  Late rows are never dropped.
+
+    Each micro-batch is first reduced to one row per user and movie (a user
+    with a huge share of the events then has at most one row per movie),
+    joined to the users and reduced per movie; those totals are added to the
+    previous per-movie snapshot.  Only catalogue movies can rank, so the
+    snapshot is bounded by the catalogue.  Snapshot and ranking are
+    versioned by batch id and derived from the snapshot before it, so a
+    replayed batch rewrites the same versions.
+    """
     snapshots, ranking = f"{state_dir}/snapshots", f"{state_dir}/ranking"
     titles = clean_titles(movies).select("movie_id", "title")
-
-    def refresh(changes: DataFrame, batch_id: int) -> None:
+    genders = gendered_users(users)
+    catalogue = movies.select("movie_id")
+    male, female = F.col("gender") == "M", F.col("gender") == "F"
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        pairs = (valid_ratings(batch).groupBy("user_id", "movie_id")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").cast("bigint").alias("total")))
+        per_movie = (pairs.join(catalogue, "movie_id", "left_semi").join(genders, "user_id")
+                     .groupBy("movie_id")
+                     .agg(F.sum("n").alias("n"), F.sum("total").alias("total"),
+                          F.sum(F.when(male, F.col("n")).otherwise(0)).alias("n_male"),
+                          F.sum(F.when(female, F.col("n")).otherwise(0)).alias("n_female")))
         older = [v for v in versioned.committed_versions(spark, snapshots) if v < batch_id]
-        current = changes.select(*_GENDER_TOTALS.fieldNames())
         if older:
             previous = versioned.read_version(spark, snapshots, older[-1], _GENDER_TOTALS)
-            current = previous.join(current.select("movie_id"), "movie_id", "left_anti") \
-                .unionByName(current)
-        versioned.write_version(current, snapshots, batch_id)
+            per_movie = (previous.unionByName(per_movie).groupBy("movie_id")
+                         .agg(*(F.sum(c).alias(c) for c in ("n", "total", "n_male", "n_female"))))
+        versioned.write_version(per_movie.select(*_GENDER_TOTALS.fieldNames()), snapshots, batch_id)
         snapshot = versioned.read_version(spark, snapshots, batch_id, _GENDER_TOTALS)
         eligible = (snapshot.where((F.col("n_male") >= min_each) & (F.col("n_female") >= min_each))
                     .join(titles, "movie_id")
@@ -156,7 +169,8 @@ def stream_top_rated_movies(spark: SparkSession, landing: str, users: DataFrame,
         top = rankings.top_k(eligible, k, [F.desc("score"), F.asc("movie_id")])
         versioned.write_version(top.select("rank", "movie_id", "title", "score"), ranking, batch_id)
 
-    run_until_caught_up(totals, f"{state_dir}/checkpoint", "update", refresh)
+    stream = _ratings(spark, landing, max_files_per_trigger)
+    run_until_caught_up(stream, f"{state_dir}/checkpoint", "append", refresh)
 
 
 def top_rated_movies_result(spark: SparkSession, state_dir: str) -> DataFrame:
