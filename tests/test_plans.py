@@ -70,3 +70,37 @@ def test_gender_statistics_take_one_aggregation_shuffle(no_broadcast):
     # Two exchanges for the join to users, one for the per-movie aggregate.
     assert plan.count("Exchange hashpartitioning") == 3
     assert "partial_count" in plan or "partial_avg" in plan
+
+
+def test_hot_user_is_split_across_tasks(spark):
+    # Made-up ratings: user 1 holds a third of all rows.
+    from pyspark.sql import functions as F
+    from reelstats.operators.rankings import movie_gender_stats
+    n = 90_000
+    ratings = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2).alias("user_id"),
+        (F.col("id") % 101).alias("movie_id"), (F.col("id") % 5 + 1).cast("int").alias("rating"))
+    users = spark.range(1, 1000).select(
+        F.col("id").alias("user_id"),
+        F.when(F.col("id") % 2 == 0, "M").otherwise("F").alias("gender"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = movie_gender_stats(ratings, users)
+        rows = df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert sum(r.n for r in rows) == n
+    assert "SortMergeJoin(skew=true)" in plan
