@@ -25,8 +25,3 @@ def genre_lists(movies: DataFrame) -> DataFrame:
 def explode_genres(movies: DataFrame) -> DataFrame:
     """``movie_id, genre``: one row per movie and genre; movies without genres give none."""
     return genre_lists(movies).select("movie_id", F.explode("genres").alias("genre"))
-
-
-def catalogue_ids(movies: DataFrame) -> DataFrame:
-    """``movie_id`` of every catalogue movie, for semi-joins."""
-    return movies.select("movie_id")

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from reelstats.operators.joins import broadcast_if_small
 from reelstats.operators.ratings import RATING_COLUMNS
 
-ISSUES = ["rows", "null_rating", "rating_out_of_range", "null_ts", "repeated_row",
-          "orphan_movie", "orphan_user", "late"]
-
 LATE_AFTER_SECONDS = 86_400
 
 

@@ -166,9 +166,6 @@ def rating_prediction_job(spark: SparkSession, ratings_path: str,
 
 # Runners over the landed-lines tables of a data folder.
 
-_SCORES = readback.SCORES_SCHEMA
-
-
 def _landed(data_dir: str, name: str) -> str:
     return tables.table_path(data_dir, name)
 

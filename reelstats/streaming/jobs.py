@@ -25,9 +25,6 @@ from reelstats.sources import tables, versioned
 from reelstats.streaming.runner import (changelog_writer, latest_by_key, read_stream,
                                         run_until_caught_up)
 
-_COUNT = T.StructType([T.StructField("n", T.LongType())])
-
-
 def _ratings(spark: SparkSession, folder: str, max_files: int | None) -> DataFrame:
     return read_stream(spark, folder, tables.RATINGS_SCHEMA, max_files)
 
