@@ -16,6 +16,9 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every UTF-8 file below ``path`` with its file and line number.
 
     Files whose names start with ``_`` or ``.`` are skipped, as Spark does.
+    Lines are split at ``\n``, ``\r\n`` or ``\r``, and Spark's text source
+    drops a UTF-8 byte-order mark at the very start of a file; a landed-lines
+    table written by another loader may keep it.
     """
     raw = (spark.read.format("text").option("recursiveFileLookup", "true").load(path)
            .select(F.col("value"),
