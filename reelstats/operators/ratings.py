@@ -83,6 +83,19 @@ def monthly_activity(ratings: DataFrame) -> DataFrame:
                  F.avg("rating").alias("avg_rating")))
 
 
+def quarter_of(ts: Column) -> Column:
+    """First day of the UTC calendar quarter of epoch seconds, NULL for NULL."""
+    return F.trunc(utc_date(ts), "quarter")
+
+
+def movie_rating_trend(ratings: DataFrame) -> DataFrame:
+    """``movie_id, quarter, n, avg_rating``: valid ratings with a ``ts`` per movie
+    and calendar quarter of rating time, to follow how a movie's reception drifts."""
+    return (valid_ratings(ratings).where(F.col("ts").isNotNull())
+            .groupBy("movie_id", quarter_of(F.col("ts")).alias("quarter"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating")))
+
+
 def most_active_users(ratings: DataFrame, k: int = 10) -> DataFrame:
     """``rank, user_id, n``: the k raters with the most valid ratings."""
     from reelstats.operators.rankings import top_k

@@ -137,6 +137,10 @@ def monthly_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_ops.monthly_activity(tables.ratings(spark, data_dir))
 
 
+def movie_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_ops.movie_rating_trend(tables.ratings(spark, data_dir))
+
+
 def re_rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_ops.re_rated_pairs(tables.ratings(spark, data_dir))
 

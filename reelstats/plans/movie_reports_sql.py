@@ -211,6 +211,12 @@ SELECT CAST(date_trunc('month', make_timestamp(ts * 1000000)) AS DATE) AS month,
 FROM valid WHERE ts IS NOT NULL GROUP BY 1
 """
 
+MOVIE_RATING_TREND_SQL = _COMMON + """
+SELECT movie_id, CAST(date_trunc('quarter', make_timestamp(ts * 1000000)) AS DATE) AS quarter,
+       count(*) AS n, avg(rating) AS avg_rating
+FROM valid WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
 RE_RATED_PAIRS_SQL = _COMMON + """
 SELECT user_id, movie_id, count(*) AS n_rows, min(rating) AS min_rating, max(rating) AS max_rating
 FROM valid GROUP BY user_id, movie_id HAVING min(rating) <> max(rating)

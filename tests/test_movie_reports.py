@@ -14,7 +14,7 @@ REPORTS = [
     "favourite_genres_by_age_band", "favourite_genres_by_count", "favourite_genres_by_occupation", "gender_gap_by_genre",
     "genre_popularity", "user_favourite_genre", "global_mean_rating", "clean_movie_titles",
     "movie_genres_exploded", "ratings_by_release_year", "user_rating_stats",
-    "movie_star_histogram", "monthly_rating_activity", "re_rated_pairs",
+    "movie_star_histogram", "monthly_rating_activity", "movie_rating_trend", "re_rated_pairs",
     "decode_user_demographics", "user_demographics_summary", "ratings_quality_report",
     "orphan_ratings", "clean_ratings", "upsert_current_ratings",
 ]
