@@ -230,15 +230,45 @@ def current_ratings_result(spark: SparkSession, state_dir: str) -> DataFrame:
 # --- Deduplication -------------------------------------------------------------------
 
 def stream_dedup_ratings(spark: SparkSession, landing: str, state_dir: str,
-                         delay: str = "1 hour", max_files_per_trigger: int | None = None) -> None:
-    """Pass each distinct rating row once.  A re-sent copy equals the original
-    in all five columns, ``received_at`` included, so the watermark on
-    ``received_at`` frees the state of rows once no copy can still arrive."""
-    events = _ratings(spark, landing, max_files_per_trigger).withWatermark("received_at", delay)
-    distinct = events.dropDuplicates(RATING_COLUMNS)
-    run_until_caught_up(distinct, f"{state_dir}/checkpoint", "append",
-                        sink_path=f"{state_dir}/output")
+                         max_files_per_trigger: int | None = None) -> None:
+    """Pass each distinct rating row once, across micro-batches and restarts.
+
+    A re-sent copy equals the original in all five columns, ``received_at``
+    included.  Each micro-batch is deduplicated by a batch aggregate (copies
+    combine inside each task before the shuffle, so a row sent very many
+    times costs one row per task), then anti-joined, NULL-safe, with the
+    rows passed by earlier batches in the same ``received_at`` range only;
+    Parquet statistics skip the rest.  Output is versioned by batch id and
+    computed from earlier versions only, so a replayed batch rewrites the
+    same rows.
+    """
+    output = f"{state_dir}/output"
+
+    def dedup(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = batch.dropDuplicates(RATING_COLUMNS)
+        span = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        earlier = [v for v in versioned.committed_versions(spark, output) if v < batch_id]
+        if earlier and span[0] is not None:
+            seen = (spark.read.schema(tables.RATINGS_SCHEMA)
+                    .parquet(*(versioned.version_path(output, v) for v in earlier))
+                    .where(F.col("received_at").between(span[0], span[1])))
+            same = [fresh[c].eqNullSafe(seen[c]) for c in RATING_COLUMNS]
+            cond = same[0]
+            for c in same[1:]:
+                cond = cond & c
+            fresh = fresh.join(seen, cond, "left_anti")
+        versioned.write_version(fresh, output, batch_id)
+        batch.unpersist()
+
+    run_until_caught_up(_ratings(spark, landing, max_files_per_trigger),
+                        f"{state_dir}/checkpoint", "append", dedup)
 
 
 def dedup_ratings_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.schema(tables.RATINGS_SCHEMA).parquet(f"{state_dir}/output")
+    output = f"{state_dir}/output"
+    done = versioned.committed_versions(spark, output)
+    if not done:
+        return spark.createDataFrame([], tables.RATINGS_SCHEMA)
+    return spark.read.schema(tables.RATINGS_SCHEMA).parquet(
+        *(versioned.version_path(output, v) for v in done))

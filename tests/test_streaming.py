@@ -42,7 +42,8 @@ def _events():
     first = [(1, 10, 4, _ts(1), _at(1)), (1, 10, 4, _ts(1), _at(1)), (2, 10, 5, _ts(1), _at(1, 13)),
              (3, 11, 0, _ts(1), _at(1, 14)), (4, 11, 3, None, _at(2))]
     second = [(1, 10, 2, _ts(3), _at(3)), (2, 11, 1, _ts(3), _at(3)), (1, 10, 4, _ts(1), _at(1))]
-    third = [(5, 12, 5, _ts(6), _at(6)), (6, 12, 4, _ts(6), _at(6, 1))]
+    # The third file also re-sends a row with a NULL ts that arrived in the first.
+    third = [(5, 12, 5, _ts(6), _at(6)), (6, 12, 4, _ts(6), _at(6, 1)), (4, 11, 3, None, _at(2))]
     return [first, second, third]
 
 
