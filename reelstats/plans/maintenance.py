@@ -12,7 +12,8 @@ fresh state below the checkpoint folder and return the resulting table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,41 +34,48 @@ DAYS_SCHEMA = T.StructType([T.StructField("day", T.DateType())])
 
 
 def merge_daily_totals(spark: SparkSession, ratings: DataFrame, state_dir: str,
-                       max_days_per_commit: int | None = None) -> int:
-    """Merge every not-yet-merged UTC day of ``received_at`` into the running
+                       max_days_per_commit: int | None = None,
+                       days: list[dt.date] | None = None) -> int:
+    """Merge not-yet-merged UTC days of ``received_at`` into the running
     per-movie ``n, total`` table, in day order.  Returns the number of days merged.
 
-    The ledger remembers merged days, so a day that arrives again is not
-    counted twice.  Days are merged ``max_days_per_commit`` at a time
-    (all pending days in one commit by default); each commit writes the new
-    totals version first and its ledger entry last.
+    ``days`` names the days to merge (for a daily run, the day that just
+    ended); by default every day present and not yet merged, found from a
+    scan of the ``received_at`` column alone.  Each commit reads its days
+    through a ``received_at`` range filter that reaches the Parquet scan, so
+    row groups of other days are skipped.  The ledger remembers merged days,
+    so a day that arrives again is not counted twice.  Days are merged
+    ``max_days_per_commit`` at a time (all pending days in one commit by
+    default); a commit writes the new totals version first and its ledger
+    entry last.
     """
     totals_root, days_root = f"{state_dir}/totals", f"{state_dir}/days"
     done = versioned.committed_versions(spark, days_root)
-    merged_days = versioned.read_versions(spark, days_root, done, DAYS_SCHEMA)
-    arrivals = (rating_ops.valid_ratings(ratings)
-                .withColumn("day", rating_ops.utc_date_of(F.col("received_at")))
-                .join(F.broadcast(merged_days), "day", "left_anti"))
-    # Per-day partial totals: one row per (day, movie), the unit that is merged.
-    per_day = (arrivals.groupBy("day", "movie_id")
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").cast("bigint").alias("total"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    pending = sorted(r.day for r in per_day.select("day").distinct().collect())
+    merged = {r.day for r in versioned.read_versions(spark, days_root, done, DAYS_SCHEMA).collect()}
+    if days is None:
+        present = (ratings.select(rating_ops.utc_date_of(F.col("received_at")).alias("day"))
+                   .where(F.col("day").isNotNull()).distinct().collect())
+        days = [r.day for r in present]
+    pending = sorted(set(days) - merged)
     step = max_days_per_commit or max(len(pending), 1)
     version = done[-1] if done else 0
     for start in range(0, len(pending), step):
-        days = pending[start:start + step]
-        batch = per_day.where(F.col("day").isin(days)).drop("day")
+        chunk = pending[start:start + step]
+        lo = dt.datetime.combine(chunk[0], dt.time(), dt.timezone.utc)
+        hi = dt.datetime.combine(chunk[-1] + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+        arrivals = (rating_ops.valid_ratings(ratings)
+                    .where((F.col("received_at") >= F.lit(lo)) & (F.col("received_at") < F.lit(hi)))
+                    .where(rating_ops.utc_date_of(F.col("received_at")).isin(chunk)))
+        batch = (arrivals.groupBy("movie_id")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").cast("bigint").alias("total")))
         previous = (versioned.read_version(spark, totals_root, version, TOTALS_SCHEMA)
-                    if done or version else spark.createDataFrame([], TOTALS_SCHEMA))
-        merged = (previous.unionByName(batch).groupBy("movie_id")
-                  .agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+                    if version else spark.createDataFrame([], TOTALS_SCHEMA))
+        new_totals = (previous.unionByName(batch).groupBy("movie_id")
+                      .agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
         version += 1
-        versioned.write_version(merged, totals_root, version)
-        versioned.write_version(spark.createDataFrame([(d,) for d in days], DAYS_SCHEMA),
+        versioned.write_version(new_totals, totals_root, version)
+        versioned.write_version(spark.createDataFrame([(d,) for d in chunk], DAYS_SCHEMA),
                                 days_root, version)
-        done = done + [version]
-    per_day.unpersist()
     return len(pending)
 
 
