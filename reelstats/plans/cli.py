@@ -10,7 +10,7 @@ Run with ``spark-submit`` (or ``python -m reelstats.plans.cli``)::
     python -m reelstats.plans.cli favourite-genres RATINGS USERS MOVIES OUTPUT
     python -m reelstats.plans.cli evaluate-models RATINGS OUTPUT
     python -m reelstats.plans.cli predict RATINGS OUTPUT
-    python -m reelstats.plans.cli ingest LANDING STATE
+    python -m reelstats.plans.cli ingest LANDING STATE [--lookback-hours H]
 
 Inputs are folders of text files unless ``--input-format parquet`` names
 landed-lines tables.  Outputs must not exist yet; tabular outputs that are
@@ -20,6 +20,7 @@ not text lines are written as Parquet.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from reelstats.plans import file_jobs, maintenance
@@ -58,6 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     ing = sub.add_parser("ingest", help="ingest newly landed rating files")
     ing.add_argument("landing")
     ing.add_argument("state")
+    ing.add_argument("--lookback-hours", type=float, default=None,
+                     help="read only files landed this long before the newest ingested one")
     return p
 
 
@@ -89,7 +92,9 @@ def main(argv: list[str] | None = None) -> int:
             .write.mode("errorifexists").parquet(args.output)
     elif args.job == "ingest":
         landed = file_jobs.read_lines_landed(spark, args.landing, fmt)
-        maintenance.ingest_rating_files(spark, landed, args.state)
+        lookback = (dt.timedelta(hours=args.lookback_hours)
+                    if args.lookback_hours is not None else None)
+        maintenance.ingest_rating_files(spark, landed, args.state, lookback)
     return 0
 
 

@@ -142,7 +142,8 @@ def run_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Ingestion of landed rating files, once per path.
 
-LEDGER_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
+LEDGER_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
+                              T.StructField("landed_at", T.TimestampType())])
 INGESTED_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("line_no", T.IntegerType()),
     T.StructField("line", T.StringType()), T.StructField("user_id", T.IntegerType()),
@@ -151,25 +152,37 @@ INGESTED_SCHEMA = T.StructType([
 ])
 
 
-def ingest_rating_files(spark: SparkSession, landed: DataFrame, state_dir: str) -> int | None:
+def ingest_rating_files(spark: SparkSession, landed: DataFrame, state_dir: str,
+                        lookback: dt.timedelta | None = None) -> int | None:
     """Ingest every landed path not yet in the ledger; returns the batch number or None.
 
     ``landed`` holds ``path, line_no, line, landed_at``.  A path that landed
     several times is taken once, from its earliest copy; a path already in
     the ledger is skipped.  Valid rows and rejects (with their reason) are
     written in one pass to ``batches/v=<n>/status=valid|rejected``; the
-    ledger entry ``ledger/v=<n>`` listing the paths commits the batch.
+    ledger entry ``ledger/v=<n>`` listing the paths and their ``landed_at``
+    commits the batch.
+
+    With ``lookback``, only rows landed at most that long before the newest
+    ingested copy are considered: the filter reaches the scan of the
+    landing table, so a run reads recent landings instead of the whole
+    history.  Files that land later than that margin behind are missed, so
+    the margin must cover the landing system's clock and ordering slack.
     """
     batches_root, ledger_root = f"{state_dir}/batches", f"{state_dir}/ledger"
     done = versioned.committed_versions(spark, ledger_root)
     seen = versioned.read_versions(spark, ledger_root, done, LEDGER_SCHEMA)
-    fresh = parse.earliest_copies(landed.join(seen, "path", "left_anti"))
+    if lookback is not None and done:
+        newest = seen.agg(F.max("landed_at")).first()[0]
+        if newest is not None:
+            landed = landed.where(F.col("landed_at") >= F.lit(newest - lookback))
+    fresh = parse.earliest_copies(landed.join(seen.select("path"), "path", "left_anti"))
     if fresh.limit(1).count() == 0:
         return None
     batch = (done[-1] if done else 0) + 1
     parsed = parse.with_status(parse.parse_rating_lines(fresh.drop("landed_at")))
     versioned.write_version(parsed, batches_root, batch, partition_by=["status"])
-    paths = fresh.select("path").distinct()
+    paths = fresh.select("path", "landed_at").distinct()
     versioned.write_version(paths, ledger_root, batch)
     return batch
 

@@ -96,6 +96,19 @@ def test_ingestion_in_landings_equals_one_run(spark, tmp_path):
                      _rows(mt.quarantined_lines(spark, once)))
 
 
+def test_ingestion_with_lookback_reads_recent_landings_only(spark, tmp_path):
+    landed = tables.lines(spark, data_dir("sf0.01"), "rating_lines")
+    times = sorted({r.landed_at for r in landed.select("landed_at").distinct().collect()})
+    recent = str(tmp_path / "recent")
+    for cutoff in (times[len(times) // 2], times[-1]):
+        mt.ingest_rating_files(spark, landed.where(F.col("landed_at") <= cutoff), recent,
+                               lookback=dt.timedelta(days=1))
+    once = str(tmp_path / "once")
+    mt.ingest_rating_files(spark, landed, once)
+    assert_same_rows(_rows(mt.ingested_ratings(spark, recent)),
+                     _rows(mt.ingested_ratings(spark, once)))
+
+
 def test_ingestion_resumes_after_a_stop_before_commit(spark, tmp_path):
     landed = tables.lines(spark, data_dir("sf0.001"), "rating_lines")
     state = str(tmp_path / "state")
