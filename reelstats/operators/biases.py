@@ -53,12 +53,15 @@ def _total(df: DataFrame, expr) -> float:
 
 
 def fit_joint_biases(train: DataFrame, reg_user: float = 10.0, reg_movie: float = 25.0,
-                     rel_tol: float = 1e-8, max_iter: int = 200) -> DataFrame:
+                     rel_tol: float = 1e-8, max_iter: int = 200,
+                     checkpoint_every: int = 1) -> DataFrame:
     """``kind, id, bias``: one row per training user ('user') and movie ('movie').
 
     Iterates until the preconditioned residual falls below ``rel_tol``
     relative to the right-hand side.  Scalars (step sizes, residual norms)
-    are the only values that reach the driver.
+    are the only values that reach the driver.  Each iteration's state is
+    cached; every ``checkpoint_every`` iterations it is checkpointed to the
+    checkpoint folder, which cuts the lineage and lets older caches go.
     """
     mu = train.agg(F.avg("rating").cast("double")).first()[0]
     if mu is None:
@@ -82,10 +85,19 @@ def fit_joint_biases(train: DataFrame, reg_user: float = 10.0, reg_movie: float
     rz = _total(state, F.col("r") * F.col("r") / F.col("diag"))
     norm0 = rz ** 0.5
     iterations = 0
+    cached: list[DataFrame] = []
     while iterations < max_iter and norm0 > 0.0 and rz ** 0.5 > rel_tol * norm0:
-        # The only checkpoint of the iteration: the state with A p attached.
-        with_ap = materialize(_matvec(pairs, state))
+        with_ap = _matvec(pairs, state).persist(StorageLevel.MEMORY_AND_DISK)
+        # This sum computes A p once and fills the cache that the rest reads.
         alpha = rz / _total(with_ap, F.col("p") * F.col("ap"))
+        iterations += 1
+        if iterations % checkpoint_every == 0:
+            checkpointed = with_ap.checkpoint(eager=True)
+            for old in cached + [with_ap]:
+                old.unpersist()
+            cached, with_ap = [], checkpointed
+        else:
+            cached.append(with_ap)
         r_new = F.col("r") - F.lit(alpha) * F.col("ap")
         rz_new = _total(with_ap, r_new * r_new / F.col("diag"))
         beta = rz_new / rz
@@ -95,6 +107,8 @@ def fit_joint_biases(train: DataFrame, reg_user: float = 10.0, reg_movie: float
             r_new.alias("r"),
             (r_new / F.col("diag") + F.lit(beta) * F.col("p")).alias("p"))
         rz = rz_new
-        iterations += 1
+    result = materialize(state.select("kind", "id", F.col("x").alias("bias")))
+    for old in cached:
+        old.unpersist()
     pairs.unpersist()
-    return state.select("kind", "id", F.col("x").alias("bias"))
+    return result
