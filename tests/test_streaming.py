@@ -99,6 +99,7 @@ def test_top_rated_movies_refresh(spark, tmp_path):
 
 def test_daily_counts_drop_rows_of_closed_days(spark, tmp_path):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    # Made-up events on days 1 and 2, then day 10, then late rows.
     land(spark, landing, [(1, 1, 3, _ts(1), _at(1)), (1, 2, 3, _ts(2), _at(2))],
          tables.RATINGS_SCHEMA)
     jobs.stream_daily_rating_counts(spark, landing, state)
@@ -115,6 +116,7 @@ def test_daily_counts_drop_rows_of_closed_days(spark, tmp_path):
 
 def test_key_totals_and_rejects_resume(spark, tmp_path):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    # Made-up count files with malformed lines.
     files = [[("a.csv", 1, "home,2"), ("a.csv", 2, "home,x"), ("a.csv", 3, "HOME,1")],
              [("b.csv", 1, "home,2147483647"), ("b.csv", 2, ""), ("b.csv", 3, ",5")]]
     seen = []
@@ -132,6 +134,7 @@ def test_key_totals_and_rejects_resume(spark, tmp_path):
 
 def test_word_count_resume(spark, tmp_path):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    # Made-up text files.
     files = [[("d1", 1, "Hello, hello world!")], [("d2", 1, "Wörld—hello 42")]]
     seen = []
     for rows in files:
@@ -144,6 +147,7 @@ def test_word_count_resume(spark, tmp_path):
 
 def test_rating_ingest_skips_redelivered_paths(spark, tmp_path):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    # Made-up rating files; r1.dat is delivered twice.
     t1, t2 = dt.datetime(2001, 1, 1), dt.datetime(2001, 1, 2)
     land(spark, landing, [("r1.dat", 1, "1::10::4::100", t1), ("r1.dat", 2, "1::11::9", t1)],
          tables.LANDED_LINES_SCHEMA)
