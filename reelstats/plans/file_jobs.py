@@ -85,11 +85,7 @@ def read_lines_landed(spark: SparkSession, path: str, input_format: str) -> Data
     """Rating-file lines with ``landed_at`` (the file's modification time for text files)."""
     if input_format == "text":
         from reelstats.sources.files import read_text_files
-        stamped = (spark.read.format("text").option("recursiveFileLookup", "true").load(path)
-                   .select(F.col("_metadata.file_path").alias("path"),
-                           F.col("_metadata.file_modification_time").alias("landed_at")))
-        times = stamped.groupBy("path").agg(F.min("landed_at").alias("landed_at"))
-        return read_text_files(spark, path).join(times, "path")
+        return read_text_files(spark, path, with_landed_at=True)
     return read_lines(spark, path, input_format)
 
 

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+def read_text_files(spark: SparkSession, path: str, with_landed_at: bool = False) -> DataFrame:
     """Every line of every UTF-8 file below ``path`` with its file and line number.
 
+    With ``with_landed_at`` the rows also carry ``landed_at``, the file's
+    modification time, as landed-lines tables of rating files do.
+
     Files whose names start with ``_`` or ``.`` are skipped, as Spark does.
     Lines are split at ``\n``, ``\r\n`` or ``\r``, and Spark's text source
     drops a UTF-8 byte-order mark at the very start of a file; a landed-lines
@@ -24,6 +27,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
            .select(F.col("value"),
                    F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_block_start").alias("block_start"),
+                   F.col("_metadata.file_modification_time").alias("landed_at"),
                    F.monotonically_increasing_id().alias("row_id")))
     # Within one split, ids are consecutive in file order; splits of a file are
     # ordered by their start offset.  Per split: first id and line count.
@@ -34,12 +38,13 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.partitionBy("path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    extra = ["landed_at"] if with_landed_at else []
     return (raw.join(splits.select("path", "block_start", "first_id", "offset"),
                      ["path", "block_start"])
             .select("path",
                     (F.col("offset") + F.col("row_id") - F.col("first_id") + 1)
                     .cast("int").alias("line_no"),
-                    F.col("value").alias("line")))
+                    F.col("value").alias("line"), *extra))
 
 
 def read_lines(spark: SparkSession, path: str, input_format: str = "text") -> DataFrame:
