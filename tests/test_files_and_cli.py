@@ -105,3 +105,22 @@ def test_movie_report_commands(spark, tmp_path):
     cli.main(["title-word-count", movies, words, "--sql"])
     got = dict(readback.read_results(spark, words, ",", readback.COUNTS_SCHEMA).collect())
     assert got == {"one": 1, "two": 1, "the": 1, "three": 1}
+
+
+def test_ingest_command_takes_each_file_once(spark, tmp_path):
+    # Made-up rating files; r1.dat is delivered again later with other lines.
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    _write(landing, "r1.dat", ["﻿1::10::4::100", "1::11::9", "﻿2::3::1"])
+    assert cli.main(["ingest", landing, state]) == 0
+    _write(landing, "r1.dat", ["7::7::1"])
+    _write(landing, "r2.dat", ["2::10::3"])
+    assert cli.main(["ingest", landing, state, "--lookback-hours", "24"]) == 0
+    from reelstats.plans import maintenance
+    got = sorted((os.path.basename(r.path), r.line_no, r.user_id, r.movie_id, r.rating, r.ts)
+                 for r in maintenance.ingested_ratings(spark, state).collect())
+    # A byte-order mark at the very start of a file is dropped by the text
+    # reader; one at the start of a later line stays and spoils the field.
+    assert got == [("r1.dat", 1, 1, 10, 4, 100), ("r2.dat", 1, 2, 10, 3, None)]
+    reasons = sorted((r.line_no, r.reason)
+                     for r in maintenance.quarantined_lines(spark, state).collect())
+    assert reasons == [(2, "star_out_of_range"), (3, "bad_integer")]
