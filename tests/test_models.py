@@ -122,3 +122,19 @@ def test_recommendations_follow_their_laws(spark):
         if cands:
             base.append(sum((user, m) in liked_pairs for m in cands) / len(cands))
     assert hit > np.mean(base)
+
+
+def test_top_k_items_matches_a_full_sort():
+    # Made-up score matrix with many ties, masked items and short rows.
+    from reelstats.operators.factorization import top_k_items
+    rng = np.random.default_rng(7)
+    scores = rng.integers(1, 5, size=(300, 40)).astype(float)
+    scores[rng.random(scores.shape) < 0.3] = -np.inf
+    scores[0, :] = -np.inf
+    scores[1, 3:] = -np.inf
+    ids = np.arange(100, 140)
+    rows, pos = top_k_items(scores, ids, 7)
+    for r in range(scores.shape[0]):
+        finite = [j for j in range(40) if np.isfinite(scores[r, j])]
+        expected = sorted(finite, key=lambda j: (-scores[r, j], ids[j]))[:7]
+        assert list(pos[rows == r]) == expected
