@@ -39,10 +39,13 @@ def earliest_copies(landed: DataFrame) -> DataFrame:
     """Lines of each path's earliest landed copy; later re-deliveries drop out.
 
     The per-path table has one row per file, far fewer than lines; it is
-    broadcast after a size check so the lines themselves are not shuffled.
+    broadcast after a size check (paths are long strings, so the bound is
+    500,000 files) and otherwise shuffle-joined, so in the common case the
+    lines themselves are not shuffled.
     """
     from reelstats.operators.joins import broadcast_if_small
-    first = broadcast_if_small(landed.groupBy("path").agg(F.min("landed_at").alias("landed_at")))
+    first = broadcast_if_small(landed.groupBy("path").agg(F.min("landed_at").alias("landed_at")),
+                               max_rows=500_000)
     return landed.join(first, ["path", "landed_at"], "left_semi")
 
 
