@@ -78,3 +78,31 @@ def test_empty_input_gives_null_means(spark):
     empty = spark.createDataFrame([], "user_id long, movie_id long, rating int")
     assert rating_ops.global_mean(empty).first().mu is None
     assert prediction.mse(prediction.constant_model(2.5)(empty)).first().mse is None
+
+
+def test_quality_counts_on_made_up_rows(spark):
+    import datetime as dt
+    from reelstats.operators.quality import orphan_ratings, quality_report
+    base = dt.datetime(2001, 1, 1, tzinfo=dt.timezone.utc)
+    t0 = int(base.timestamp())
+    # Made-up rows: on-time, late by exactly a day (not late), a day and a
+    # microsecond, NULL ts, NULL and out-of-range stars, a repeat, orphans.
+    rows = [(1, 1, 5, t0, base),
+            (1, 2, 4, t0, base + dt.timedelta(days=1)),
+            (1, 3, 4, t0, base + dt.timedelta(days=1, microseconds=1)),
+            (2, 1, 3, None, base),
+            (2, 2, None, t0, base),
+            (2, 3, 9, t0, base),
+            (2, 3, 9, t0, base),
+            (9, 1, 3, t0, base),
+            (1, 9, 3, t0, base)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating int, ts long, "
+                                          "received_at timestamp")
+    users = spark.createDataFrame([(1,), (2,)], "user_id long")
+    movies = spark.createDataFrame([(1,), (2,), (3,)], "movie_id long")
+    got = dict(quality_report(ratings, movies, users).collect())
+    assert got == {"rows": 9, "null_rating": 1, "rating_out_of_range": 2, "null_ts": 1,
+                   "repeated_row": 1, "orphan_movie": 1, "orphan_user": 1, "late": 1}
+    missing = sorted((r.user_id, r.movie_id, r.missing)
+                     for r in orphan_ratings(ratings, movies, users).collect())
+    assert missing == [(1, 9, "movie"), (9, 1, "user")]
