@@ -43,8 +43,13 @@ def _parser() -> argparse.ArgumentParser:
     tw.add_argument("movies")
     tw.add_argument("output")
     tw.add_argument("--sql", action="store_true", help="count with the SQL statement")
+    helps = {"best-rated": "the k best-rated movies as 'title::score' lines",
+             "gender-gap": "the k movies most preferred by men and by women",
+             "favourite-genres": "genres ranked per gender by mean rating (Parquet)",
+             "evaluate-models": "test MSE of the three baseline predictors (Parquet)",
+             "predict": "bias-model predictions for every test rating (Parquet)"}
     for name in ("best-rated", "gender-gap", "favourite-genres"):
-        s = sub.add_parser(name)
+        s = sub.add_parser(name, help=helps[name])
         s.add_argument("ratings")
         s.add_argument("users")
         s.add_argument("movies")
@@ -53,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument("--k", type=int, default=10)
             s.add_argument("--min-each", type=int, default=10)
     for name in ("evaluate-models", "predict"):
-        s = sub.add_parser(name)
+        s = sub.add_parser(name, help=helps[name])
         s.add_argument("ratings")
         s.add_argument("output")
     ing = sub.add_parser("ingest", help="ingest newly landed rating files")
