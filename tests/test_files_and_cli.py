@@ -124,3 +124,15 @@ def test_ingest_command_takes_each_file_once(spark, tmp_path):
     reasons = sorted((r.line_no, r.reason)
                      for r in maintenance.quarantined_lines(spark, state).collect())
     assert reasons == [(2, "star_out_of_range"), (3, "bad_integer")]
+
+
+def test_reader_handles_empty_files_and_crlf(spark, tmp_path):
+    folder = tmp_path / "odd"
+    folder.mkdir()
+    (folder / "empty.txt").write_bytes(b"")
+    (folder / "newline.txt").write_bytes(b"\n")
+    (folder / "crlf.txt").write_bytes(b"one\r\ntwo\r\n\r\nthree")
+    got = sorted((os.path.basename(r.path), r.line_no, r.line)
+                 for r in read_text_files(spark, str(folder)).collect())
+    assert got == [("crlf.txt", 1, "one"), ("crlf.txt", 2, "two"), ("crlf.txt", 3, ""),
+                   ("crlf.txt", 4, "three"), ("newline.txt", 1, "")]
