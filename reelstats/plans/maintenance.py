@@ -192,7 +192,7 @@ def _ingested(spark: SparkSession, state_dir: str, status: str) -> DataFrame:
     if not done:
         return spark.createDataFrame([], INGESTED_SCHEMA)
     paths = [f"{versioned.version_path(state_dir + '/batches', v)}/status={status}" for v in done]
-    existing = [p for p in paths if versioned._fs(spark, p)[0].exists(versioned._fs(spark, p)[1])]
+    existing = [p for p in paths if versioned.exists(spark, p)]
     if not existing:
         return spark.createDataFrame([], INGESTED_SCHEMA)
     return spark.read.schema(INGESTED_SCHEMA).parquet(*existing)

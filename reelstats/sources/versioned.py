@@ -20,6 +20,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists."""
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Sorted numbers of the committed versions below ``root``."""
     fs, hpath = _fs(spark, root)
