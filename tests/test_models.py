@@ -138,3 +138,20 @@ def test_top_k_items_matches_a_full_sort():
         finite = [j for j in range(40) if np.isfinite(scores[r, j])]
         expected = sorted(finite, key=lambda j: (-scores[r, j], ids[j]))[:7]
         assert list(pos[rows == r]) == expected
+
+
+def test_recommendations_in_item_blocks_equal_one_block(spark):
+    from reelstats.operators import factorization
+    path = data_dir("sf0.001")
+    train, _ = model_reports._split(spark, path)
+    movies = tables.movies(spark, path)
+    model = factorization.fit_als(train, rank=4, reg=0.1, max_iter=5)
+    one = factorization.recommend(model, train, movies, k=5).toPandas()
+    blocks = factorization.recommend(model, train, movies, k=5, max_block_items=7).toPandas()
+    key = ["user_id", "rank"]
+    one = one.sort_values(key).reset_index(drop=True)
+    blocks = blocks.sort_values(key).reset_index(drop=True)
+    assert len(one) == len(blocks) > 0
+    assert (one[["user_id", "rank", "movie_id"]].to_numpy() ==
+            blocks[["user_id", "rank", "movie_id"]].to_numpy()).all()
+    assert np.allclose(one["prediction"], blocks["prediction"])
