@@ -104,7 +104,8 @@ def most_active_users(ratings: DataFrame, k: int = 10) -> DataFrame:
 
 
 def re_rated_pairs(ratings: DataFrame) -> DataFrame:
-    """Pairs rated with at least two different stars: ``user_id, movie_id, n_rows, min_rating, max_rating``."""
+    """Pairs rated with at least two different stars:
+    ``user_id, movie_id, n_rows, min_rating, max_rating``."""
     return (valid_ratings(ratings).groupBy("user_id", "movie_id")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.min("rating").alias("min_rating"),

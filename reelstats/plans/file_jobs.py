@@ -152,7 +152,8 @@ def rating_model_evaluation_job(spark: SparkSession, ratings_path: str,
                                 input_format: str = "text") -> DataFrame:
     """Split rating files 70/30 and score the three baselines: ``model, mse``."""
     train, test = _parsed_split(spark, ratings_path, input_format)
-    return prediction.compare_models(test, prediction.baseline_models(train, prediction.mean_star(train)))
+    models = prediction.baseline_models(train, prediction.mean_star(train))
+    return prediction.compare_models(test, models)
 
 
 def rating_prediction_job(spark: SparkSession, ratings_path: str,

@@ -6,7 +6,8 @@ after in ``reelstats.plans.maintenance`` ends with.
 """
 
 from reelstats.functions.titles import YEAR_SUFFIX
-from reelstats.plans.line_reports_sql import PARSED_RATINGS_SQL, MOVIE_CATALOGUE_SQL, USER_PROFILES_SQL
+from reelstats.plans.line_reports_sql import (MOVIE_CATALOGUE_SQL, PARSED_RATINGS_SQL,
+                                              USER_PROFILES_SQL)
 from reelstats.plans.movie_reports_sql import CLEAN_RATINGS_SQL, UPSERT_CURRENT_RATINGS_SQL
 
 INCREMENTAL_MOVIE_STATS_MERGE_SQL = """

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import genres, movies as movie_ops, quality, rankings, ratings as rating_ops
+from reelstats.operators import genres, quality, rankings
+from reelstats.operators import movies as movie_ops
+from reelstats.operators import ratings as rating_ops
 from reelstats.operators import users as user_ops
 from reelstats.sources import tables
 

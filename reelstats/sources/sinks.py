@@ -16,9 +16,9 @@ def pair_lines(key: Column, value: Column, sep: str) -> Column:
     """``key<sep>value`` text, failing the job on a key that cannot be read back."""
     text = F.concat(key, F.lit(sep), value.cast("string"))
     unreadable = key.isNull() | value.isNull() | F.contains(key, F.lit(sep))
-    return F.when(unreadable, F.raise_error(
-        F.concat(F.lit(f"cannot write as '{sep}'-separated pair: "), F.coalesce(text, F.lit("NULL"))))
-    ).otherwise(text)
+    message = F.concat(F.lit(f"cannot write as '{sep}'-separated pair: "),
+                       F.coalesce(text, F.lit("NULL")))
+    return F.when(unreadable, F.raise_error(message)).otherwise(text)
 
 
 def write_pairs(df: DataFrame, path: str, key: str, value: str, sep: str) -> None:

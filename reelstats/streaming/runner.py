@@ -51,7 +51,8 @@ def latest_by_key(spark: SparkSession, root: str, keys: Sequence[str],
     done = versioned.committed_versions(spark, root)
     if not done:
         return spark.createDataFrame([], schema)
-    versions = (spark.read.schema(T.StructType(schema.fields + [T.StructField("v", T.IntegerType())]))
+    with_version = T.StructType(schema.fields + [T.StructField("v", T.IntegerType())])
+    versions = (spark.read.schema(with_version)
                 .option("basePath", root)
                 .parquet(*(versioned.version_path(root, v) for v in done)))
     values = [f.name for f in schema.fields if f.name not in keys]

@@ -11,7 +11,8 @@ REPORTS = [
     "top_female_movies", "eligible_movie_scores", "top_rated_per_genre",
     "top_rated_movies_by_decade", "top_rated_by_age_band", "most_rated_movies",
     "most_active_users", "genre_gender_stats", "favourite_genres_by_gender",
-    "favourite_genres_by_age_band", "favourite_genres_by_count", "favourite_genres_by_occupation", "gender_gap_by_genre",
+    "favourite_genres_by_age_band", "favourite_genres_by_count",
+    "favourite_genres_by_occupation", "gender_gap_by_genre",
     "genre_popularity", "user_favourite_genre", "global_mean_rating", "clean_movie_titles",
     "movie_genres_exploded", "ratings_by_release_year", "user_rating_stats",
     "movie_star_histogram", "monthly_rating_activity", "movie_rating_trend", "re_rated_pairs",
