@@ -106,3 +106,15 @@ def test_quality_counts_on_made_up_rows(spark):
     missing = sorted((r.user_id, r.movie_id, r.missing)
                      for r in orphan_ratings(ratings, movies, users).collect())
     assert missing == [(1, 9, "movie"), (9, 1, "user")]
+
+
+def test_gender_gap_scores_are_negatives(spark):
+    from reelstats.plans import movie_reports
+    from .conftest import data_dir
+    path = data_dir("sf0.01")
+    male = {r.movie_id: r.score for r in
+            movie_reports.top_male_movies(spark, path, k=10_000).collect()}
+    female = {r.movie_id: r.score for r in
+              movie_reports.top_female_movies(spark, path, k=10_000).collect()}
+    assert male and set(male) == set(female)
+    assert all(male[m] == -female[m] for m in male)

@@ -22,7 +22,8 @@ _counter = {"t": time.time() - 10_000}
 
 def land(spark, folder, rows, schema):
     """Write one landing file; later files get later modification times."""
-    path = os.path.join(folder, f"chunk={len(os.listdir(folder)) if os.path.isdir(folder) else 0:04d}")
+    count = len(os.listdir(folder)) if os.path.isdir(folder) else 0
+    path = os.path.join(folder, f"chunk={count:04d}")
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
     _counter["t"] += 10
     for name in os.listdir(path):
