@@ -20,7 +20,9 @@ from reelstats.llm.wordhash import span_hashes, window_hashes, word_spans
 BLANK, END = 32, 0
 WALK_LENGTH = 3
 SAMPLED = 2
-TARGET_RECALL = 0.98
+#: Pairs of words that have to meet in a window; one that several items hold counts as a share.
+LEAST_PAIRS = 1.5
+TARGET_RECALL, MAX_SAMPLES = 0.98, 1024
 #: Items compared in one pass over the documents.
 BLOCK_ITEMS = 5_000
 BATCH_WINDOWS = 1024
@@ -86,7 +88,8 @@ class Items:
         item = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.places, self.item = hashes[order], places[order], item[order]
-        self.least_hits = np.where(np.bincount(item, minlength=len(found)) < 4, 1, 2)
+        self.weight = 1 / (np.searchsorted(self.hashes, self.hashes, side="right") - np.searchsorted(self.hashes, self.hashes))
+        self.least = np.minimum(LEAST_PAIRS, 0.5 * np.bincount(self.item, self.weight, len(found)))
         self.walked = walks(self._table(self.strings), self.walk, seed)
         self.samples = self._samples_needed()
 
@@ -118,7 +121,7 @@ class Items:
         count = 16
         while True:
             samples = draw.random((count, SAMPLED))
-            if count >= 1024 or not len(tried) or self.agree(edited, tried, samples).mean() >= TARGET_RECALL:
+            if count >= MAX_SAMPLES or not len(tried) or self.agree(edited, tried, samples).mean() >= TARGET_RECALL:
                 return samples
             count *= 2
 
@@ -133,11 +136,11 @@ class Items:
         entry = np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
         item, begin = self.item[entry], np.repeat(starts, hits) - self.places[entry]
         order = np.lexsort((begin, item))
-        item, begin = item[order], begin[order]
+        item, begin, weight = item[order], begin[order], self.weight[entry[order]]
         first = np.flatnonzero(np.r_[True, (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > self.slack[item[1:]])])
         count = np.diff(np.r_[first, len(item)])
         middle = first + count // 2
-        middle = middle[count >= self.least_hits[item[middle]]]
+        middle = middle[np.add.reduceat(weight, first) >= self.least[item[middle]]]
         return item[middle], begin[middle]
 
     def search(self, texts: Iterable[np.ndarray]) -> Iterator[tuple[int, int, int]]:
