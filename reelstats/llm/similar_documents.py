@@ -3,7 +3,9 @@
 Prefix filtering with several required matches: all shingles are put into one order, frequent
 ones last, and each document is represented by the first few of its own. Two similar documents
 must share some of these; the longer the prefixes, the more they must share. Each document
-lengthens its prefix as long as that saves more expected verifications than it costs.
+lengthens its prefix as long as that saves more expected verifications than it costs. As all
+prefixes are at least LEAST_EXTRA longer than needed, partners share more than that many, so each
+document's LEAST_EXTRA most frequent ones are not joined.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.components import connected_components
@@ -25,7 +27,10 @@ from reelstats.llm.wordhash import mixed, shingle_set, word_hashes
 SKETCH_ROWS, SKETCH_BITS, CHUNK = 3, 20, 1 << 16
 #: Cost of verifying one pair, in units of reading one posting.
 VERIFY_COST = 50
-MAX_EXTRA = 32
+#: Shared shingles required beyond the first one, if the document is large enough.
+LEAST_EXTRA, MAX_EXTRA = 16, 48
+#: How often shingles propose a leader before all remaining pairs are compared.
+LEADER_ROUNDS = 4
 
 
 def _slots(shingles: np.ndarray, row: int) -> np.ndarray:
@@ -89,16 +94,24 @@ def _frequency_classes(described: DataFrame) -> np.ndarray:
     return np.frexp(np.maximum(0, np.floor(counts - usual - 2 * np.sqrt(usual))))[1].astype(np.int8)
 
 
-def _prefix_length(classes: np.ndarray, least_overlap: int) -> int:
-    """How many of a document's ordered shingles represent it.
+def _least_overlap(n: Column, percent: int) -> Column:
+    return F.ceil(percent * n / F.lit(100))
 
-    With `extra` more than the shortest valid prefix, a partner has to share `1 + extra` of
-    them, so at most (postings of the prefix) / (1 + extra) documents are verified.
+
+def _not_joined(n: Column, percent: int) -> Column:
+    """How many frequent shingles of a set's prefix are left out of the join."""
+    return F.least(F.lit(LEAST_EXTRA), _least_overlap(n, percent) - 1)
+
+
+def _extra_matches(classes: np.ndarray, least_overlap: int) -> int:
+    """By how much a document's prefix exceeds the shortest valid one.
+
+    A partner has to share `1 + extra` of its shingles, so at most (postings of the prefix) /
+    (1 + extra) documents are verified.
     """
-    shortest = len(classes) - least_overlap + 1
-    extra = np.arange(min(MAX_EXTRA, least_overlap))
-    postings = np.cumsum(np.where(classes > 0, 2.0 ** classes, 0))[shortest - 1 + extra]
-    return shortest + int(np.argmin(extra + postings + VERIFY_COST * postings / (1 + extra)))
+    extra = np.arange(min(LEAST_EXTRA, least_overlap - 1), min(MAX_EXTRA, least_overlap - 1) + 1)
+    postings = np.cumsum(np.where(classes > 0, 2.0 ** classes, 0))[len(classes) - least_overlap + extra]
+    return int(extra[np.argmin(extra + postings + VERIFY_COST * postings / (1 + extra))])
 
 
 def _postings(words: int, percent: int, classes: np.ndarray):
@@ -111,14 +124,15 @@ def _postings(words: int, percent: int, classes: np.ndarray):
                 of_each = np.min([classes[row][_slots(shingles, row)] for row in range(SKETCH_ROWS)], axis=0)
                 order = np.argsort(of_each, kind="stable")
                 size = len(shingles)
-                length = _prefix_length(of_each[order], -(-percent * size // 100))
-                parts.append((shingles[order[:length]], _node(shingles), size, length))
-            lengths = [part[3] for part in parts]
+                least_overlap = -(-percent * size // 100)
+                extra = _extra_matches(of_each[order], least_overlap)
+                parts.append((shingles[order[: size - least_overlap + 1 + extra]], _node(shingles), size, extra))
+            lengths = [len(part[0]) for part in parts]
             yield pd.DataFrame({
                 "token": (np.concatenate([part[0] for part in parts]) if parts else np.empty(0, np.uint64)).view(np.int64),
                 "node": np.repeat(np.array([part[1] for part in parts], np.int64), lengths),
                 "n": np.repeat(np.array([part[2] for part in parts], np.int32), lengths),
-                "rest": np.repeat(np.array([part[2] - part[3] for part in parts], np.int32), lengths)})
+                "extra": np.repeat(np.array([part[3] for part in parts], np.int32), lengths)})
 
     return run
 
@@ -134,13 +148,15 @@ def _set_rows(words: int):
 
 
 def _promising(pairs: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share enough prefix shingles to be similar.
+    """Pairs `a, b, a_n, b_n, a_extra, b_extra, shared` that share enough joined shingles.
 
-    What `a` and `b` share lies in both prefixes or beyond the prefix that ends first, so the
-    overlap is at most `shared` plus the longer remainder.
+    What they have in common is joined, or left out as frequent, or lies beyond the prefix that
+    ends first.
     """
-    needed = F.ceil(F.lit(percent) * (F.col("a_n") + F.col("b_n")) / F.lit(100 + percent))
-    return pairs.where((F.col("shared") + F.greatest("a_rest", "b_rest") >= needed)
+    needed = F.ceil(percent * (F.col("a_n") + F.col("b_n")) / F.lit(100 + percent))
+    beyond = F.greatest(*[_least_overlap(F.col(f"{x}_n"), percent) - 1 - F.col(f"{x}_extra") for x in "ab"])
+    left_out = _not_joined(F.greatest("a_n", "b_n"), percent)
+    return pairs.where((F.col("shared") + beyond + left_out >= needed)
                        & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")))
 
 
@@ -152,51 +168,74 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * F.col("common") >= percent * (F.size("a_set") + F.size("b_set") - F.col("common"))).select("a", "b")
 
 
-def _links(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between different shingle sets that connect everything that is similar.
-
-    Each shared shingle first proposes its smallest document to the others, which joins most
-    near copies at a cost linear in their number. Then only pairs from different groups are
-    proposed, each shingle's largest group being paired with the rest and never with itself.
-    """
+def _joined_postings(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
+    """`token, node, n, extra`: the shingles by which different sets can find each other."""
     classes = _frequency_classes(described)
     postings = saved(docs.select("text").mapInPandas(
-        _postings(words, percent, classes), "token bigint, node bigint, n int, rest int"), "postings")
-    shared = postings.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    shared = saved(postings.join(shared.select("token", "low"), "token").distinct(), "shared-postings")
+        _postings(words, percent, classes), "token bigint, node bigint, n int, extra int"), "postings")
+    shared = postings.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("uses"))
+    ranked = postings.join(shared.where("low < high").select("token", "uses"), "token").distinct().withColumn(
+        "rank", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("uses"), "token")))
+    return saved(ranked.where(F.col("rank") > _not_joined(F.col("n"), percent)).select("token", "node", "n", "extra"), "joined-postings")
+
+
+def _between_groups(postings: DataFrame, links: DataFrame | None) -> DataFrame:
+    """The postings of tokens that still connect different groups, each with its group `root`
+    and the token's largest group `main`."""
+    if links is None:
+        postings = postings.withColumn("root", F.col("node"))
+    else:
+        groups = saved(connected_components(links), "groups").toDF("node", "root")
+        postings = postings.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    tokens = postings.groupBy("token", "root").agg(F.count("*").alias("members")).groupBy("token").agg(
+        F.max_by("root", F.struct("members", "root")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    return saved(postings.join(tokens.drop("groups"), "token"), "open-postings")
 
-    sizes = shared.select("node", "n", "rest").distinct()
-    leaders = (shared.where("node != low").groupBy("node", "n", "rest", "low").agg(F.count("*").alias("shared"))
-               .toDF("b", "b_n", "b_rest", "a", "shared").join(sizes.toDF("a", "a_n", "a_rest"), "a"))
-    leaders = _promising(leaders, percent).groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
-    first = saved(leaders.select("a", "b"), "leader-pairs")
 
-    def sets_of(pairs: DataFrame) -> DataFrame:
+def _leader_pairs(postings: DataFrame, number: int, percent: int) -> DataFrame:
+    """Each shingle proposes one of its sets to the others; each set takes the proposal with
+    which it shares most. This joins most near copies at a cost linear in their number."""
+    chosen = postings.groupBy("token").agg(F.min(F.struct(F.xxhash64("node", F.lit(number)).alias("draw"), F.col("node").alias("a"),
+                                                          F.col("n").alias("a_n"), F.col("extra").alias("a_extra"), F.col("root").alias("a_root"))).alias("leader"))
+    pairs = postings.join(chosen.select("token", "leader.*"), "token").where("root != a_root").groupBy(
+        "a", F.col("node").alias("b"), "a_n", F.col("n").alias("b_n"), "a_extra", F.col("extra").alias("b_extra")).agg(F.count("*").alias("shared"))
+    return _promising(pairs, percent).groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
+
+
+def _all_pairs_between_groups(postings: DataFrame, percent: int) -> DataFrame:
+    """Every promising pair of different groups. Each shingle's largest group is paired with
+    the others and never with itself."""
+    one, other = (postings.select("token", "main", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "extra", "root")]) for side in "xy")
+    across = one.where("x_root != main").join(other.drop("main"), "token").where(
+        (F.col("x_root") != F.col("y_root")) & ((F.col("y_root") == F.col("main")) | (F.col("x_node") < F.col("y_node"))))
+    swapped = F.col("x_node") > F.col("y_node")
+    pairs = across.select(*[F.when(swapped, F.col(second)).otherwise(F.col(first)).alias(name) for name, first, second in (
+        ("a", "x_node", "y_node"), ("b", "y_node", "x_node"), ("a_n", "x_n", "y_n"), ("b_n", "y_n", "x_n"),
+        ("a_extra", "x_extra", "y_extra"), ("b_extra", "y_extra", "x_extra"))])
+    return _promising(pairs.groupBy(pairs.columns).agg(F.count("*").alias("shared")), percent).select("a", "b")
+
+
+def _links(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between different shingle sets that connect everything that is similar."""
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = saved(pairs, "pairs")
         nodes = saved(pairs.select("a").union(pairs.select("b")).distinct().toDF("node"), "pair-nodes")
-        wanted = saved(described.where("doc is not null").join(few_or_many(nodes), "node").groupBy("node").agg(
-            F.min("doc").alias("doc")).select("doc").distinct(), "pair-documents")
-        found = docs.join(few_or_many(wanted), "doc", "left_semi").select("text").mapInPandas(
+        wanted = saved(described.where("chunk is null").join(few_or_many(nodes), "node").select("doc").distinct(), "pair-documents")
+        found = docs.join(few_or_many(wanted), docs["doc"].eqNullSafe(wanted["doc"]), "left_semi").select("text").mapInPandas(
             _set_rows(words), "node bigint, shingles array<bigint>")
-        return saved(found.join(few_or_many(nodes), "node", "left_semi").dropDuplicates(["node"]), "pair-sets")
-
-    near = saved(_verified(first, sets_of(first), percent), "leader-links")
-    groups = saved(connected_components(near), "leader-groups")
-    grouped = shared.drop("low").join(groups.toDF("node", "root"), "node", "left").withColumn(
-        "root", F.coalesce("root", "node"))
-    mixed_tokens = grouped.groupBy("token", "root").agg(F.count("*").alias("members")).groupBy("token").agg(
-        F.max_by("root", F.struct("members", "root")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    grouped = saved(grouped.join(mixed_tokens.drop("groups"), "token"), "mixed-postings")
-    one, other = (grouped.select("token", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "rest", "root", "main")])
-                  for side in "ab")
-    across = one.where("a_root != a_main").join(other, "token").where(
-        (F.col("a_root") != F.col("b_root")) & ((F.col("b_root") == F.col("b_main")) | (F.col("a_node") < F.col("b_node"))))
-    ordered = across.select(
-        F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b"),
-        *[F.when(F.col("a_node") < F.col("b_node"), F.col(f"{x}_{c}")).otherwise(F.col(f"{y}_{c}")).alias(f"{x}_{c}")
-          for x, y in ("ab", "ba") for c in ("n", "rest")])
-    second = saved(_promising(ordered.groupBy("a", "b", "a_n", "a_rest", "b_n", "b_rest").agg(
-        F.count("*").alias("shared")), percent).select("a", "b"), "group-pairs")
-    return near.union(_verified(second, sets_of(second), percent))
+        sets = saved(found.join(few_or_many(nodes), "node", "left_semi").dropDuplicates(["node"]), "pair-sets")
+        return saved(_verified(pairs, sets, percent), "links")
+
+    postings, links = _joined_postings(docs, described, words, percent), None
+    for number in range(LEADER_ROUNDS):
+        open_postings = _between_groups(postings, links)
+        found = verified(_leader_pairs(open_postings, number, percent))
+        if found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+    found = verified(_all_pairs_between_groups(_between_groups(postings, links), percent))
+    return found if links is None else links.union(found)
 
 
 def similar_document_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
