@@ -37,9 +37,14 @@ def _slots(shingles: np.ndarray, row: int) -> np.ndarray:
     return (mixed(shingles + np.uint64(row)) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
-def _node(shingles: np.ndarray) -> int | None:
-    """Identifies a shingle set; equal sets have equal nodes. None for the empty set."""
-    return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64))) if len(shingles) else None
+def _node(shingles: np.ndarray) -> int:
+    """Identifies a shingle set; equal sets have equal nodes."""
+    return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64))
+
+
+def _nodes(sets: list[np.ndarray]) -> pd.arrays.IntegerArray:
+    """The node of each set; missing for the empty set."""
+    return pd.arrays.IntegerArray(np.array([_node(x) for x in sets], np.int64), np.array([len(x) == 0 for x in sets], bool))
 
 
 def _sets(texts: pd.Series, words: int) -> Iterator[np.ndarray]:
@@ -52,15 +57,12 @@ def _describe(words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((SKETCH_ROWS, 1 << SKETCH_BITS), np.int64)
         for batch in batches:
-            rows, pending = [], []
-            for key, shingles in zip(batch["doc"], _sets(batch["text"], words)):
-                rows.append((key, len(shingles), _node(shingles)))
-                pending.append(shingles)
-            every = np.concatenate(pending) if pending else np.empty(0, np.uint64)
+            sets = list(_sets(batch["text"], words))
+            every = np.concatenate([*sets, np.empty(0, np.uint64)])
             for row in range(SKETCH_ROWS):
                 counts[row] += np.bincount(_slots(every, row), minlength=1 << SKETCH_BITS)
-            out = pd.DataFrame(rows, columns=["doc", "n", "node"]).astype({"node": "Int64"})
-            yield out.assign(chunk=pd.array([None] * len(out), "Int32"), counts=None)
+            yield pd.DataFrame({"doc": batch["doc"], "n": [len(x) for x in sets], "node": _nodes(sets),
+                                "chunk": pd.array([None] * len(sets), "Int32"), "counts": None})
         chunks = counts.reshape(-1, CHUNK)
         used = [i for i in range(len(chunks)) if chunks[i].any()]
         yield pd.DataFrame({
@@ -141,7 +143,7 @@ def _set_rows(words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = list(_sets(batch["text"], words))
-            yield pd.DataFrame({"node": pd.array([_node(x) for x in sets], "Int64"),
+            yield pd.DataFrame({"node": _nodes(sets),
                                 "shingles": [x.view(np.int64) for x in sets]})
 
     return run
@@ -255,7 +257,10 @@ def similar_document_groups(docs: DataFrame, key: str = "doc_id", text: str = "t
         _describe(words), "doc bigint, n bigint, node bigint, chunk int, counts binary"), "described")
     links = _links(docs, described, words, percent)
     rows = described.where("chunk is null").select("doc", "n", "node")
-    groups = saved(connected_components(links), "groups")
+    keyed = rows.where("doc is not null and node is not null")
+    several = keyed.groupBy("doc").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    same_key = keyed.join(several, "doc").select(F.col("node").alias("a"), F.col("low").alias("b"))
+    groups = saved(connected_components(links.union(same_key)), "groups")
     firsts = rows.where("node is not null").groupBy("node").agg(F.min("doc").alias("first"))
     rooted = saved(firsts.join(groups.toDF("node", "root"), "node", "left").withColumn(
         "root", F.coalesce("root", "node")), "rooted")

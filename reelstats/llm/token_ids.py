@@ -40,12 +40,18 @@ class _Remembered(dict):
 
 
 class WordTokenIds(_Remembered):
-    """Ids, as little-endian unsigned 32-bit bytes, for tokenizers that drop white space and
-    never join words across it."""
+    """Ids, as little-endian unsigned 32-bit bytes, for tokenizers that ignore case, drop white
+    space and never join words across it, nor letters with punctuation."""
 
     IRREGULAR = "[\x1c-\x1f]"  # white space for str.split, but not for tokenizers
 
     def __missing__(self, word: str) -> bytes:
+        # Letters and the marks behind them never share a token, and case is ignored.
+        letters = word.rstrip(".,;:!?")
+        plain = letters.lower() if letters.isascii() else letters
+        if plain != word and letters.isalpha():
+            marks = word[len(letters) :]
+            return self.remember(word, self[plain] + (self[marks] if marks else b""))
         return self.remember(word, np.array(self.ids(word), "<u4").tobytes())
 
     def of(self, text: str) -> bytes:
