@@ -62,9 +62,10 @@ def _misra_gries(counters: int):
             counts = batch["word"].value_counts()
             summary = counts if summary.empty else summary.add(counts, fill_value=0)
             if len(summary) > counters:
-                # Subtract the (counters+1)-th largest count; keep what stays positive.
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
+                # Subtract the (counters+1)-th largest count from the larger ones. Words left
+                # at 0 stay, so that equally frequent words do not empty the summary.
+                largest = summary.nlargest(counters + 1)
+                summary = largest.iloc[:-1] - largest.iloc[-1]
         yield pd.DataFrame({"word": summary.index.astype(str),
                             "n_est": summary.to_numpy(dtype="int64")})
     return summarise
@@ -81,6 +82,6 @@ def heavy_hitters(words: DataFrame, counters: int = 2000) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("n_est").alias("n_est"))
 
 
-def approx_top_words(words: DataFrame, k: int = 100, counters: int = 2000) -> DataFrame:
-    """``word, n_est``: the k words with the greatest estimated count."""
-    return heavy_hitters(words, counters).orderBy(F.desc("n_est"), F.asc("word")).limit(k)
+def approx_top_words(words: DataFrame, k: int = 100) -> DataFrame:
+    """``word, n_est``: the k words with the greatest estimated count, or all if there are fewer."""
+    return heavy_hitters(words, max(2000, 20 * k)).orderBy(F.desc("n_est"), F.asc("word")).limit(k)

@@ -58,7 +58,8 @@ def fit_joint_biases(train: DataFrame, reg_user: float = 10.0, reg_movie: float
     """``kind, id, bias``: one row per training user ('user') and movie ('movie').
 
     Iterates until the preconditioned residual falls below ``rel_tol``
-    relative to the right-hand side.  Scalars (step sizes, residual norms)
+    relative to the right-hand side; raises RuntimeError if ``max_iter``
+    iterations do not suffice.  Scalars (step sizes, residual norms)
     are the only values that reach the driver.  Each iteration's state is
     cached; every ``checkpoint_every`` iterations it is checkpointed to the
     checkpoint folder, which cuts the lineage and lets older caches go.
@@ -107,6 +108,8 @@ def fit_joint_biases(train: DataFrame, reg_user: float = 10.0, reg_movie: float
             r_new.alias("r"),
             (r_new / F.col("diag") + F.lit(beta) * F.col("p")).alias("p"))
         rz = rz_new
+    if rz ** 0.5 > rel_tol * norm0:
+        raise RuntimeError(f"the offsets did not converge within {max_iter} iterations")
     result = materialize(state.select("kind", "id", F.col("x").alias("bias")))
     for old in cached:
         old.unpersist()

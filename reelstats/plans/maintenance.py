@@ -27,66 +27,62 @@ from reelstats.sources import tables, versioned
 # ---------------------------------------------------------------------------
 # Daily merge of per-movie running totals.
 
-TOTALS_SCHEMA = T.StructType([T.StructField("movie_id", T.LongType()),
-                              T.StructField("n", T.LongType()),
-                              T.StructField("total", T.LongType())])
-DAYS_SCHEMA = T.StructType([T.StructField("day", T.DateType())])
+TOTALS_SCHEMA = "day date, version int, movie_id bigint, n bigint, total bigint"
+DAYS_SCHEMA = "day date, version int, arrived bigint"
 
 
 def merge_daily_totals(spark: SparkSession, ratings: DataFrame, state_dir: str,
                        max_days_per_commit: int | None = None,
                        days: list[dt.date] | None = None) -> int:
-    """Merge not-yet-merged UTC days of ``received_at`` into the running
-    per-movie ``n, total`` table, in day order.  Returns the number of days merged.
-
-    ``days`` names the days to merge (for a daily run, the day that just
-    ended); by default every day present and not yet merged, found from a
-    scan of the ``received_at`` column alone.  Each commit reads its days
-    through a ``received_at`` range filter that reaches the Parquet scan, so
-    row groups of other days are skipped.  The ledger remembers merged days,
-    so a day that arrives again is not counted twice.  Days are merged
-    ``max_days_per_commit`` at a time (all pending days in one commit by
-    default); a commit writes the new totals version first and its ledger
+    """Merge the UTC days of ``received_at`` with new rows into the running
+    per-movie totals, in day order.  Returns the number of days merged.
+
+    The ledger remembers how many rows of each day have been merged.  A day
+    that has more rows now, such as one merged before it was over, is summed
+    again and replaces its earlier totals, so nothing is lost or counted
+    twice.  ``days`` limits the run to some days; by default every day counts,
+    found from a scan of the ``received_at`` column alone.  Each commit reads
+    its days through a ``received_at`` range filter that reaches the Parquet
+    scan.  Days are merged ``max_days_per_commit`` at a time (all in one
+    commit by default); a commit writes its days' totals first and its ledger
     entry last.
     """
     totals_root, days_root = f"{state_dir}/totals", f"{state_dir}/days"
     done = versioned.committed_versions(spark, days_root)
-    merged = {r.day for r in versioned.read_versions(spark, days_root, done, DAYS_SCHEMA).collect()}
-    if days is None:
-        present = (ratings.select(rating_ops.utc_date_of(F.col("received_at")).alias("day"))
-                   .where(F.col("day").isNotNull()).distinct().collect())
-        days = [r.day for r in present]
-    pending = sorted(set(days) - merged)
+    ledger = versioned.read_versions(spark, days_root, done, DAYS_SCHEMA)
+    merged = {r.day: r.arrived for r in ledger.groupBy("day").agg(F.max("arrived").alias("arrived")).collect()}
+    day_of = rating_ops.utc_date_of(F.col("received_at"))
+    present = ratings.groupBy(day_of.alias("day")).agg(F.count(F.lit(1)).alias("arrived")).where(F.col("day").isNotNull())
+    arrived = {r.day: r.arrived for r in present.collect()}
+    pending = sorted(day for day, rows in arrived.items()
+                     if rows > merged.get(day, 0) and (days is None or day in days))
     step = max_days_per_commit or max(len(pending), 1)
     version = done[-1] if done else 0
     for start in range(0, len(pending), step):
         chunk = pending[start:start + step]
+        version += 1
         lo = dt.datetime.combine(chunk[0], dt.time(), dt.timezone.utc)
         hi = dt.datetime.combine(chunk[-1] + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-        arrivals = (rating_ops.valid_ratings(ratings)
-                    .where((F.col("received_at") >= F.lit(lo)) & (F.col("received_at") < F.lit(hi)))
-                    .where(rating_ops.utc_date_of(F.col("received_at")).isin(chunk)))
-        batch = (arrivals.groupBy("movie_id")
-                 .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").cast("bigint").alias("total")))
-        previous = (versioned.read_version(spark, totals_root, version, TOTALS_SCHEMA)
-                    if version else spark.createDataFrame([], TOTALS_SCHEMA))
-        new_totals = (previous.unionByName(batch).groupBy("movie_id")
-                      .agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
-        version += 1
-        versioned.write_version(new_totals, totals_root, version)
-        versioned.write_version(spark.createDataFrame([(d,) for d in chunk], DAYS_SCHEMA),
+        totals = (rating_ops.valid_ratings(ratings)
+                  .where((F.col("received_at") >= F.lit(lo)) & (F.col("received_at") < F.lit(hi)))
+                  .where(day_of.isin(chunk))
+                  .groupBy(day_of.alias("day"), F.lit(version).alias("version"), "movie_id")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").cast("bigint").alias("total")))
+        versioned.write_version(totals, totals_root, version)
+        versioned.write_version(spark.createDataFrame([(d, version, arrived[d]) for d in chunk], DAYS_SCHEMA),
                                 days_root, version)
     return len(pending)
 
 
 def running_totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    """``movie_id, n, total, avg_rating`` of the last committed merge."""
+    """``movie_id, n, total, avg_rating`` over the latest totals of every merged day."""
     done = versioned.committed_versions(spark, f"{state_dir}/days")
-    if not done:
-        base = spark.createDataFrame([], TOTALS_SCHEMA)
-    else:
-        base = versioned.read_version(spark, f"{state_dir}/totals", done[-1], TOTALS_SCHEMA)
-    return base.withColumn("avg_rating", F.col("total") / F.col("n"))
+    latest = (versioned.read_versions(spark, f"{state_dir}/days", done, DAYS_SCHEMA)
+              .groupBy("day").agg(F.max("version").alias("version")))
+    return (versioned.read_versions(spark, f"{state_dir}/totals", done, TOTALS_SCHEMA)
+            .join(latest, ["day", "version"]).groupBy("movie_id")
+            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+            .withColumn("avg_rating", F.col("total") / F.col("n")))
 
 
 def run_incremental_movie_stats_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +148,7 @@ INGESTED_SCHEMA = T.StructType([
 ])
 
 
-def ingest_rating_files(spark: SparkSession, landed: DataFrame, state_dir: str,
-                        lookback: dt.timedelta | None = None) -> int | None:
+def ingest_rating_files(spark: SparkSession, landed: DataFrame, state_dir: str) -> int | None:
     """Ingest every landed path not yet in the ledger; returns the batch number or None.
 
     ``landed`` holds ``path, line_no, line, landed_at``.  A path that landed
@@ -162,20 +157,10 @@ def ingest_rating_files(spark: SparkSession, landed: DataFrame, state_dir: str,
     written in one pass to ``batches/v=<n>/status=valid|rejected``; the
     ledger entry ``ledger/v=<n>`` listing the paths and their ``landed_at``
     commits the batch.
-
-    With ``lookback``, only rows landed at most that long before the newest
-    ingested copy are considered: the filter reaches the scan of the
-    landing table, so a run reads recent landings instead of the whole
-    history.  Files that land later than that margin behind are missed, so
-    the margin must cover the landing system's clock and ordering slack.
     """
     batches_root, ledger_root = f"{state_dir}/batches", f"{state_dir}/ledger"
     done = versioned.committed_versions(spark, ledger_root)
     seen = versioned.read_versions(spark, ledger_root, done, LEDGER_SCHEMA)
-    if lookback is not None and done:
-        newest = seen.agg(F.max("landed_at")).first()[0]
-        if newest is not None:
-            landed = landed.where(F.col("landed_at") >= F.lit(newest - lookback))
     fresh = parse.earliest_copies(landed.join(seen.select("path"), "path", "left_anti"))
     if fresh.limit(1).count() == 0:
         return None

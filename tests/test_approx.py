@@ -103,3 +103,9 @@ def test_heavy_hitters_on_made_up_words(spark):
     n = len(rows)
     assert 500 - n / 11 <= est["a"] <= 500
     assert 300 - n / 11 <= est["b"] <= 300
+
+
+def test_top_words_of_a_flat_vocabulary_are_k(spark):
+    flat = spark.range(5000).selectExpr("concat('w', id) AS word").coalesce(1)
+    assert approx.approx_top_words(flat, k=100).count() == 100
+    assert approx.approx_top_words(flat, k=3000).count() == 3000

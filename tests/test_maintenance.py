@@ -96,17 +96,14 @@ def test_ingestion_in_landings_equals_one_run(spark, tmp_path):
                      _rows(mt.quarantined_lines(spark, once)))
 
 
-def test_ingestion_with_lookback_reads_recent_landings_only(spark, tmp_path):
-    landed = tables.lines(spark, data_dir("sf0.01"), "rating_lines")
-    times = sorted({r.landed_at for r in landed.select("landed_at").distinct().collect()})
-    recent = str(tmp_path / "recent")
-    for cutoff in (times[len(times) // 2], times[-1]):
-        mt.ingest_rating_files(spark, landed.where(F.col("landed_at") <= cutoff), recent,
-                               lookback=dt.timedelta(days=1))
-    once = str(tmp_path / "once")
-    mt.ingest_rating_files(spark, landed, once)
-    assert_same_rows(_rows(mt.ingested_ratings(spark, recent)),
-                     _rows(mt.ingested_ratings(spark, once)))
+def test_a_day_merged_at_noon_and_at_night_counts_all_rows(spark, tmp_path):
+    rows = [(1, 7, 4, 0, dt.datetime(2001, 5, 1, 11)), (2, 7, 5, 0, dt.datetime(2001, 5, 1, 22))]
+    ratings = spark.createDataFrame(rows, tables.RATINGS_SCHEMA)
+    state = str(tmp_path / "state")
+    for hour in (12, 23):
+        assert mt.merge_daily_totals(spark, ratings.where(F.hour("received_at") < hour), state) == 1
+    assert mt.merge_daily_totals(spark, ratings, state) == 0
+    assert _rows(mt.running_totals(spark, state)) == [(7, 2, 9, 4.5)]
 
 
 def test_ingestion_resumes_after_a_stop_before_commit(spark, tmp_path):

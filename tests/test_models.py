@@ -155,3 +155,10 @@ def test_recommendations_in_item_blocks_equal_one_block(spark):
     assert (one[["user_id", "rank", "movie_id"]].to_numpy() ==
             blocks[["user_id", "rank", "movie_id"]].to_numpy()).all()
     assert np.allclose(one["prediction"], blocks["prediction"])
+
+
+def test_joint_biases_that_do_not_converge_raise(spark):
+    from reelstats.operators.biases import fit_joint_biases
+    train = tables.ratings(spark, data_dir("sf0.001")).where("rating between 1 and 5").select("user_id", "movie_id", "rating")
+    with pytest.raises(RuntimeError):
+        fit_joint_biases(train, max_iter=1)
