@@ -27,12 +27,11 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: in
     return [row["text"] for row in rows], np.array([row["label"] for row in rows], np.int64)
 
 
-def best_cut(score: np.ndarray, label: np.ndarray, false_one: float = 1) -> float:
-    """The score between two neighbours with the fewest documents on the wrong side, where one
-    labelled 0 above it counts as `false_one` documents."""
+def best_cut(score: np.ndarray, label: np.ndarray) -> float:
+    """The score between two neighbours at which the fewest documents are on the wrong side."""
     order = np.argsort(score, kind="stable")
     score, label = score[order], label[order]
-    errors = np.r_[0, np.cumsum(label)] + false_one * ((1 - label).sum() - np.r_[0, np.cumsum(1 - label)])
+    errors = np.r_[0, np.cumsum(label)] + (1 - label).sum() - np.r_[0, np.cumsum(1 - label)]
     edges = np.r_[0, score, 1]
     gaps = np.diff(edges)
     least = np.flatnonzero(errors <= errors.min() + 1e-12)

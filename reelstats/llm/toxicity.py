@@ -20,8 +20,6 @@ TRAINING_DOCS = 2500
 WINDOW, STRIDE, HARD_WINDOWS = 32, 16, 2
 TABLE_BITS = 17
 BORDER = 0.7
-#: A clean document above the border is as bad as this many toxic ones below it.
-FALSE_ALARM = 4
 _CODES = np.arange(256)
 #: Everything but letters becomes a blank.
 _LETTERS = np.where((_CODES >= 97) & (_CODES <= 122) | (_CODES >= 128), _CODES, 32).astype(np.uint8)
@@ -166,7 +164,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_D
     network = GatedNetwork(inputs[0].shape[2]).fit(np.concatenate(inputs), np.concatenate(masks), np.concatenate(targets))
     network = network.as_type(np.float32)
     scores = [np.concatenate([ToxicityModel(tables, network).window_scores(part) for part in parts]) for tables, _ in halves]
-    return ToxicityModel(_evidence(parts, label, np.ones(len(label), bool)), network, best_cut(np.where(half, *scores), label, FALSE_ALARM))
+    # The mean of both halves keeps what they agree on and weakens what one holds by chance.
+    tables = {size: (halves[0][0][size] + halves[1][0][size]) / 2 for size in halves[0][0]}
+    return ToxicityModel(tables, network, best_cut(np.where(half, *scores), label))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
