@@ -20,6 +20,12 @@ def _linked_to_smallest(edges: DataFrame, upwards: bool) -> DataFrame:
     return joined.select(F.col("b").alias("a"), F.col("low").alias("b")).union(own).where("a != b").distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every larger end occurs once and is no smaller end of another edge."""
+    ends = edges.select("a").union(edges.select("b").distinct())
+    return ends.groupBy("a").count().where("count > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest vertex reachable from each vertex that has an edge.
 
@@ -28,15 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ever gathered in one place, and the number of steps grows with the logarithm of the
     longest path.
     """
-    a, b = edges.columns
-    edges = saved(edges.toDF("a", "b").where("a != b").distinct(), "edges")
-    size = None
-    while True:
+    edges = edges.toDF("a", "b").where("a != b")
+    edges = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    while not _are_stars(edges):
         edges = saved(_linked_to_smallest(_linked_to_smallest(edges, True), False), "stars")
-        # A star forest repeats itself: every larger end occurs once and no centre is a larger end.
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == size:
-            break
-        size = now
     centres = edges.select("b").distinct()
     return edges.union(centres.select("b", F.col("b").alias("root"))).toDF("vertex", "root")

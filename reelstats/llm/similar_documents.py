@@ -78,7 +78,7 @@ def _add_chunks(key: tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterat
     for batch in batches:
         for packed in batch["counts"]:
             total += np.frombuffer(zlib.decompress(packed), "<u4")
-    yield pd.DataFrame({"chunk": [key[0]], "counts": [total.astype("<i8").tobytes()]})
+    yield pd.DataFrame({"chunk": [key[0]], "counts": [total.astype("<f4").tobytes()]})
 
 
 def _frequency_classes(described: DataFrame) -> np.ndarray:
@@ -88,12 +88,14 @@ def _frequency_classes(described: DataFrame) -> np.ndarray:
     """
     merged = described.where("chunk is not null").select("chunk", "counts").groupBy("chunk").applyInPandas(
         _add_chunks, "chunk int, counts binary")
-    counts = np.zeros((SKETCH_ROWS << SKETCH_BITS) // CHUNK * CHUNK, np.int64).reshape(-1, CHUNK)
+    counts = np.zeros((SKETCH_ROWS << SKETCH_BITS) // CHUNK * CHUNK, np.float32).reshape(-1, CHUNK)
     for chunk, packed in merged.collect():
-        counts[chunk] = np.frombuffer(packed, "<i8")
-    counts = counts.reshape(SKETCH_ROWS, -1)
-    usual = np.median(counts, axis=1, keepdims=True)
-    return np.frexp(np.maximum(0, np.floor(counts - usual - 2 * np.sqrt(usual))))[1].astype(np.int8)
+        counts[chunk] = np.frombuffer(packed, "<f4")
+    classes = np.empty((SKETCH_ROWS, 1 << SKETCH_BITS), np.int8)
+    for row, of_row in enumerate(counts.reshape(SKETCH_ROWS, -1)):
+        usual = np.median(of_row)
+        classes[row] = np.frexp(np.maximum(0, np.floor(of_row - usual - 2 * np.sqrt(usual))))[1]
+    return classes
 
 
 def _least_overlap(n: Column, percent: int) -> Column:
