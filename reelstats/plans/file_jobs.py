@@ -2,8 +2,8 @@
 
 Inputs are folders of text files (``input_format='text'``) or landed-lines
 tables (``input_format='parquet'``, rows ``path, line_no, line`` and, for
-rating files, ``landed_at``).  Outputs are text folders that must not exist
-yet.  Small ranked results are checkpointed to the session's checkpoint
+rating files, ``landed_at``).  ``encoding`` is that of text files.  Outputs are
+text folders that must not exist yet.  Small ranked results are checkpointed to the session's checkpoint
 folder, so the written lines and the returned rows come from one
 computation.
 
@@ -35,72 +35,75 @@ def _require_new(spark: SparkSession, path: str) -> None:
 
 
 def key_totals_job(spark: SparkSession, input_path: str, output_path: str,
-                   rejects_path: str | None = None, input_format: str = "text") -> None:
+                   rejects_path: str | None = None, input_format: str = "text",
+                   encoding: str = "UTF-8") -> None:
     """Total the counts of ``name,count`` lines per exact name; write ``name,total``.
 
     Malformed lines do not count; with ``rejects_path`` they are written
     there as Parquet rows ``path, line_no, line, reason``.
     """
     _require_new(spark, output_path)
-    lines = read_lines(spark, input_path, input_format)
+    lines = read_lines(spark, input_path, input_format, encoding, numbered=False)
     sinks.write_counts(parse.key_totals(lines), output_path, "name", "total")
     if rejects_path:
+        lines = read_lines(spark, input_path, input_format, encoding)
         parse.rejects(parse.parse_count_lines(lines)).write.mode("errorifexists").parquet(
             rejects_path)
 
 
 def text_word_count_job(spark: SparkSession, input_path: str, output_path: str,
-                        input_format: str = "text") -> None:
+                        input_format: str = "text", encoding: str = "UTF-8") -> None:
     """Count the words of every line of every file; write ``word,count``."""
     _require_new(spark, output_path)
-    lines = read_lines(spark, input_path, input_format)
+    lines = read_lines(spark, input_path, input_format, encoding, numbered=False)
     sinks.write_counts(words.word_counts(lines, "line"), output_path, "word", "n")
 
 
-def _catalogue(spark: SparkSession, movies_path: str, input_format: str) -> DataFrame:
-    return parse.movie_catalogue(read_lines(spark, movies_path, input_format))
+def _catalogue(spark: SparkSession, movies_path: str, input_format: str, encoding: str) -> DataFrame:
+    return parse.movie_catalogue(read_lines(spark, movies_path, input_format, encoding))
 
 
 def title_word_count_job(spark: SparkSession, input_path: str, output_path: str,
-                         input_format: str = "text") -> None:
+                         input_format: str = "text", encoding: str = "UTF-8") -> None:
     """Count the words of year-less movie titles, one catalogue row per id; write ``word,count``."""
     _require_new(spark, output_path)
-    counts = words.title_word_count(_catalogue(spark, input_path, input_format))
+    counts = words.title_word_count(_catalogue(spark, input_path, input_format, encoding))
     sinks.write_counts(counts, output_path, "word", "n")
 
 
 def title_word_count_sql_job(spark: SparkSession, input_path: str, output_path: str,
-                             input_format: str = "text") -> None:
+                             input_format: str = "text", encoding: str = "UTF-8") -> None:
     """As ``title_word_count_job`` with the counting written as one SQL statement."""
     _require_new(spark, output_path)
-    counts = words.title_word_count_sql(spark, _catalogue(spark, input_path, input_format))
+    counts = words.title_word_count_sql(spark, _catalogue(spark, input_path, input_format, encoding))
     sinks.write_counts(counts, output_path, "word", "n")
 
 
 def _movie_inputs(spark: SparkSession, ratings_path: str, users_path: str, movies_path: str,
-                  input_format: str):
-    rated = parse.parsed_ratings(read_lines_landed(spark, ratings_path, input_format))
-    users = parse.user_profiles(read_lines(spark, users_path, input_format))
-    movies = _catalogue(spark, movies_path, input_format)
+                  input_format: str, encoding: str):
+    rated = parse.parsed_ratings(read_lines_landed(spark, ratings_path, input_format, encoding))
+    users = parse.user_profiles(read_lines(spark, users_path, input_format, encoding))
+    movies = _catalogue(spark, movies_path, input_format, encoding)
     return rated, users, movies
 
 
-def read_lines_landed(spark: SparkSession, path: str, input_format: str) -> DataFrame:
+def read_lines_landed(spark: SparkSession, path: str, input_format: str,
+                      encoding: str = "UTF-8") -> DataFrame:
     """Rating-file lines with ``landed_at`` (the file's modification time for text files)."""
     if input_format == "text":
         from reelstats.sources.files import read_text_files
-        return read_text_files(spark, path, with_landed_at=True)
-    return read_lines(spark, path, input_format)
+        return read_text_files(spark, path, with_landed_at=True, encoding=encoding)
+    return read_lines(spark, path, input_format, encoding)
 
 
 def best_rated_movies_job(spark: SparkSession, ratings_path: str, users_path: str,
                           movies_path: str, output_path: str, k: int = 10, min_each: int = 10,
-                          input_format: str = "text") -> DataFrame:
+                          input_format: str = "text", encoding: str = "UTF-8") -> DataFrame:
     """The k best-rated movies with ``min_each`` ratings per gender, written as
     ``title::score`` lines; returns ``rank, movie_id, title, score``."""
     _require_new(spark, output_path)
     rated, users, movies = _movie_inputs(spark, ratings_path, users_path, movies_path,
-                                         input_format)
+                                         input_format, encoding)
     best = materialize(rankings.top_rated_movies(rated, users, movies, k, min_each))
     sinks.write_scores(best, output_path)
     return best
@@ -108,12 +111,12 @@ def best_rated_movies_job(spark: SparkSession, ratings_path: str, users_path: st
 
 def gender_gap_movies_job(spark: SparkSession, ratings_path: str, users_path: str,
                           movies_path: str, output_path: str, k: int = 10, min_each: int = 10,
-                          input_format: str = "text") -> DataFrame:
+                          input_format: str = "text", encoding: str = "UTF-8") -> DataFrame:
     """The k movies men rate most above women, and vice versa, written to
     ``<output>/male`` and ``<output>/female``; returns ``list, rank, movie_id, title, score``."""
     _require_new(spark, output_path)
     rated, users, movies = _movie_inputs(spark, ratings_path, users_path, movies_path,
-                                         input_format)
+                                         input_format, encoding)
     # The eligible set is bounded by the catalogue; compute it once for both lists.
     eligible = materialize(rankings.eligible_movie_scores(rated, users, movies, min_each))
     lists = []
@@ -129,42 +132,58 @@ def gender_gap_movies_job(spark: SparkSession, ratings_path: str, users_path: st
 
 
 def favourite_genres_job(spark: SparkSession, ratings_path: str, users_path: str,
-                         movies_path: str, input_format: str = "text") -> DataFrame:
+                         movies_path: str, input_format: str = "text", encoding: str = "UTF-8") -> DataFrame:
     """``gender, rank, genre, n, avg_rating`` from rating, user and movie files."""
     rated, users, movies = _movie_inputs(spark, ratings_path, users_path, movies_path,
-                                         input_format)
+                                         input_format, encoding)
     return genres.favourite_genres_by_gender(rated, users, movies)
 
 
-def _parsed_split(spark: SparkSession, ratings_path: str, input_format: str):
+def _parsed_split(spark: SparkSession, ratings_path: str, input_format: str, encoding: str):
     """Training and test rows of the valid rating lines.
 
     Parsing takes a shuffle (earliest copy per path) and the models read the
     rows several times, so the split is materialised once in the checkpoint
     folder and every model reads that.
     """
-    rated = parse.parsed_ratings(read_lines_landed(spark, ratings_path, input_format))
+    rated = parse.parsed_ratings(read_lines_landed(spark, ratings_path, input_format, encoding))
     split = materialize(prediction.split_sides(rated))
     return prediction.train_rows(split), prediction.test_rows(split)
 
 
 def rating_model_evaluation_job(spark: SparkSession, ratings_path: str,
-                                input_format: str = "text") -> DataFrame:
+                                input_format: str = "text", encoding: str = "UTF-8") -> DataFrame:
     """Split rating files 70/30 and score the three baselines: ``model, mse``."""
-    train, test = _parsed_split(spark, ratings_path, input_format)
+    train, test = _parsed_split(spark, ratings_path, input_format, encoding)
     models = prediction.baseline_models(train, prediction.mean_star(train))
     return prediction.compare_models(test, models)
 
 
 def rating_prediction_job(spark: SparkSession, ratings_path: str,
-                          input_format: str = "text") -> DataFrame:
+                          input_format: str = "text", encoding: str = "UTF-8") -> DataFrame:
     """Predict every test rating from training ratings with the damped bias model:
     ``path, line_no, user_id, movie_id, rating, prediction``."""
-    train, test = _parsed_split(spark, ratings_path, input_format)
+    train, test = _parsed_split(spark, ratings_path, input_format, encoding)
     predicted = prediction.bias_model(train)(test)
     return predicted.select("path", "line_no", "user_id", "movie_id", "rating", "prediction")
 
 
+def requested_predictions_job(spark: SparkSession, ratings_path: str, requests_path: str,
+                              output_path: str, input_format: str = "text",
+                              encoding: str = "UTF-8") -> None:
+    """Predict the star of each requested user and movie, known or not, from all valid ratings
+    of the rating files.
+
+    Requests are CSV files with lines ``user,movie``.  Writes Parquet rows ``user_id,
+    movie_id, prediction``, one for each request.
+    """
+    _require_new(spark, output_path)
+    rated = materialize(parse.parsed_ratings(
+        read_lines_landed(spark, ratings_path, input_format, encoding)))
+    requests = spark.read.schema("user_id int, movie_id int").option("mode", "FAILFAST").csv(requests_path)
+    prediction.bias_model(rated)(requests).write.mode("errorifexists").parquet(output_path)
+
+
 # Runners over the landed-lines tables of a data folder.
 
 def _landed(data_dir: str, name: str) -> str:

@@ -105,10 +105,12 @@ def write_ratings_by_month(ratings: DataFrame, table_path: str,
 
     Exact copies are removed by a hash aggregate that combines copies
     map-side, so even a row copied very many times costs one row per task
-    in the shuffle; the hash spreads every month over all tasks, and each
-    task writes its rows sorted by month, one open file at a time.
+    in the shuffle.  The rows are then gathered by month, large months split
+    and small ones put together by adaptive execution, so that each month
+    gets few files.
     """
-    monthly = rating_ops.with_month(rating_ops.clean_ratings(ratings)).sortWithinPartitions("month")
+    monthly = (rating_ops.with_month(rating_ops.clean_ratings(ratings))
+               .hint("rebalance", "month").sortWithinPartitions("month"))
     (monthly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("month").parquet(table_path))
@@ -148,7 +150,8 @@ INGESTED_SCHEMA = T.StructType([
 ])
 
 
-def ingest_rating_files(spark: SparkSession, landed: DataFrame, state_dir: str) -> int | None:
+def ingest_rating_files(spark: SparkSession, landed: DataFrame, state_dir: str,
+                        batch: int | None = None) -> int | None:
     """Ingest every landed path not yet in the ledger; returns the batch number or None.
 
     ``landed`` holds ``path, line_no, line, landed_at``.  A path that landed
@@ -157,18 +160,30 @@ def ingest_rating_files(spark: SparkSession, landed: DataFrame, state_dir: str)
     written in one pass to ``batches/v=<n>/status=valid|rejected``; the
     ledger entry ``ledger/v=<n>`` listing the paths and their ``landed_at``
     commits the batch.
+
+    A stream numbers its batches itself and hands over each line once.  With
+    ``batch``, further lines of a copy that an earlier batch began are
+    therefore taken too, and running a batch again replaces it.
     """
     batches_root, ledger_root = f"{state_dir}/batches", f"{state_dir}/ledger"
     done = versioned.committed_versions(spark, ledger_root)
-    seen = versioned.read_versions(spark, ledger_root, done, LEDGER_SCHEMA)
-    fresh = parse.earliest_copies(landed.join(seen.select("path"), "path", "left_anti"))
-    if fresh.limit(1).count() == 0:
-        return None
-    batch = (done[-1] if done else 0) + 1
-    parsed = parse.with_status(parse.parse_rating_lines(fresh.drop("landed_at")))
+    if batch is None:
+        batch = (done[-1] if done else 0) + 1
+        seen = versioned.read_versions(spark, ledger_root, done, LEDGER_SCHEMA)
+        fresh = landed.join(seen.select("path"), "path", "left_anti")
+    else:
+        earlier = [v for v in done if v < batch]
+        begun = versioned.read_versions(spark, ledger_root, earlier, LEDGER_SCHEMA).distinct()
+        fresh = (landed.join(begun.withColumnRenamed("landed_at", "begun_at"), "path", "left")
+                 .where(F.col("begun_at").isNull() | (F.col("begun_at") == F.col("landed_at")))
+                 .drop("begun_at"))
+    parsed = parse.with_status(parse.parse_rating_lines(parse.earliest_copies(fresh)))
     versioned.write_version(parsed, batches_root, batch, partition_by=["status"])
-    paths = fresh.select("path", "landed_at").distinct()
-    versioned.write_version(paths, ledger_root, batch)
+    copies = (versioned.read_version(spark, batches_root, batch, LEDGER_SCHEMA)
+              .select("path", "landed_at").distinct())
+    if copies.isEmpty():
+        return None
+    versioned.write_version(copies, ledger_root, batch)
     return batch
 
 

@@ -8,12 +8,22 @@ file ever has to pass through a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text_files(spark: SparkSession, path: str, with_landed_at: bool = False) -> DataFrame:
-    """Every line of every UTF-8 file below ``path`` with its file and line number.
+def _text(encoding: str) -> Column:
+    """The text of a line that Spark's text source read, whatever the files' encoding."""
+    value = F.col("value")
+    return value if encoding.upper() == "UTF-8" else F.decode(value.cast("binary"), encoding)
+
+
+def read_text_files(spark: SparkSession, path: str, with_landed_at: bool = False,
+                    encoding: str = "UTF-8") -> DataFrame:
+    """Every line of every file below ``path`` with its file and line number.
+
+    ``encoding`` is UTF-8 or another one in which a line feed is the single
+    byte 10, such as ISO-8859-1.
 
     With ``with_landed_at`` the rows also carry ``landed_at``, the file's
     modification time, as landed-lines tables of rating files do.
@@ -24,7 +34,7 @@ def read_text_files(spark: SparkSession, path: str, with_landed_at: bool = False
     table written by another loader may keep it.
     """
     raw = (spark.read.format("text").option("recursiveFileLookup", "true").load(path)
-           .select(F.col("value"),
+           .select(_text(encoding).alias("value"),
                    F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.col("_metadata.file_modification_time").alias("landed_at"),
@@ -47,14 +57,21 @@ def read_text_files(spark: SparkSession, path: str, with_landed_at: bool = False
                     F.col("value").alias("line"), *extra))
 
 
-def read_lines(spark: SparkSession, path: str, input_format: str = "text") -> DataFrame:
-    """Numbered lines from a folder of text files or a landed-lines table.
+def read_lines(spark: SparkSession, path: str, input_format: str = "text",
+               encoding: str = "UTF-8", numbered: bool = True) -> DataFrame:
+    """Lines from a folder of text files or a landed-lines table.
 
     ``input_format`` is ``'text'`` for raw files or ``'parquet'`` for a table
-    that already holds ``path, line_no, line`` rows.
+    that already holds ``path, line_no, line`` rows.  Numbering the lines of
+    text files takes a second scan and a join; jobs that need no numbers turn
+    ``numbered`` off and get NULL.
     """
+    if input_format == "text" and not numbered:
+        raw = spark.read.format("text").option("recursiveFileLookup", "true").load(path)
+        return raw.select(F.col("_metadata.file_path").alias("path"),
+                          F.lit(None).cast("int").alias("line_no"), _text(encoding).alias("line"))
     if input_format == "text":
-        return read_text_files(spark, path)
+        return read_text_files(spark, path, encoding=encoding)
     if input_format == "parquet":
         return spark.read.parquet(path)
     raise ValueError(f"unknown input format {input_format!r}")

@@ -50,12 +50,14 @@ def earliest_copies(landed: DataFrame) -> DataFrame:
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """``path, line_no, line, user_id, movie_id, rating, ts, reason``."""
+    """``path, line_no, line, user_id, movie_id, rating, ts, reason``, and
+    ``landed_at`` where ``lines`` has it."""
+    keep = [*_KEEP, *(["landed_at"] if "landed_at" in lines.columns else [])]
     f = split_fields(F.col("line"), "::")
-    parsed = lines.select(*_KEEP, f.alias("f"))
+    parsed = lines.select(*keep, f.alias("f"))
     u, m, s, t = (field(F.col("f"), i) for i in (1, 2, 3, 4))
     parsed = parsed.select(
-        *_KEEP,
+        *keep,
         F.size("f").alias("n_fields"),
         parse_integer(u).alias("user_id"),
         parse_integer(m).alias("movie_id"),
@@ -67,7 +69,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
                     | F.col("rating").isNull()
                     | (F.col("has_ts") & F.col("ts").isNull()), F.lit(BAD_INTEGER))
               .when(~F.col("rating").between(1, 5), F.lit(STAR_OUT_OF_RANGE)))
-    return parsed.select(*_KEEP, "user_id", "movie_id", "rating", "ts", reason.alias("reason"))
+    return parsed.select(*keep,"user_id", "movie_id", "rating", "ts", reason.alias("reason"))
 
 
 def parse_user_lines(lines: DataFrame) -> DataFrame:

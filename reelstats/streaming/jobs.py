@@ -35,12 +35,13 @@ def stream_rating_ingest(spark: SparkSession, landing: str, state_dir: str,
                          max_files_per_trigger: int | None = None) -> None:
     """Ingest landed rating-file lines (``path, line_no, line, landed_at``) as
     they arrive, with the ledger, quarantine and commit rules of
-    ``maintenance.ingest_rating_files``."""
+    ``maintenance.ingest_rating_files``.  The lines of one copy may be spread
+    over several files and micro-batches."""
     stream = read_stream(spark, landing, tables.LANDED_LINES_SCHEMA, max_files_per_trigger)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        maintenance.ingest_rating_files(spark, batch, f"{state_dir}/table")
+        maintenance.ingest_rating_files(spark, batch, f"{state_dir}/table", batch_id + 1)
         batch.unpersist()
     run_until_caught_up(stream, f"{state_dir}/checkpoint", "append", ingest)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelstats.plans import cli
 from reelstats.sources import readback, sinks
-from reelstats.sources.files import read_text_files
+from reelstats.sources.files import read_lines, read_text_files
 
 
 def _write(folder, name, lines):
@@ -136,3 +136,22 @@ def test_reader_handles_empty_files_and_crlf(spark, tmp_path):
                  for r in read_text_files(spark, str(folder)).collect())
     assert got == [("crlf.txt", 1, "one"), ("crlf.txt", 2, "two"), ("crlf.txt", 3, ""),
                    ("crlf.txt", 4, "three"), ("newline.txt", 1, "")]
+
+
+def test_latin1_movie_files_keep_their_accents(spark, tmp_path):
+    folder = tmp_path / "movies"
+    folder.mkdir()
+    (folder / "movies.dat").write_bytes("1::Caf\u00e9 S\u00f8r (1999)::Drama\n".encode("latin-1"))
+    for numbered in (True, False):
+        lines = read_lines(spark, str(folder), encoding="ISO-8859-1", numbered=numbered)
+        assert [r.line for r in lines.collect()] == ["1::Caf\u00e9 S\u00f8r (1999)::Drama"]
+
+
+def test_requested_pairs_get_one_prediction_each(spark, tmp_path):
+    _write(str(tmp_path / "ratings"), "r.dat", ["1::10::5", "1::11::4", "2::10::1", "bad"])
+    _write(str(tmp_path / "requests"), "q.csv", ["1,10", "1,-1", "-1,10", "-1,-1"])
+    out = str(tmp_path / "out")
+    assert cli.main(["predict", str(tmp_path / "ratings"), out, "--requests", str(tmp_path / "requests")]) == 0
+    got = {(r.user_id, r.movie_id): r.prediction for r in spark.read.parquet(out).collect()}
+    assert set(got) == {(1, 10), (1, -1), (-1, 10), (-1, -1)}
+    assert all(1 <= star <= 5 for star in got.values())

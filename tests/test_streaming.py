@@ -163,3 +163,14 @@ def test_rating_ingest_skips_redelivered_paths(spark, tmp_path):
     from reelstats.plans import maintenance
     rejected = [tuple(r) for r in maintenance.quarantined_lines(spark, f"{state}/table").collect()]
     assert rejected == [("r1.dat", 2, "1::11::9", "star_out_of_range")]
+
+
+def test_rating_ingest_takes_whole_copies_from_several_batches(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    # A made-up rating file whose lines land in two files, then a second delivery of it.
+    t1, t2 = dt.datetime(2001, 1, 1), dt.datetime(2001, 1, 2)
+    for row in (("r1.dat", 1, "1::10::4", t1), ("r1.dat", 2, "2::10::5", t1), ("r1.dat", 1, "1::10::1", t2)):
+        land(spark, landing, [row], tables.LANDED_LINES_SCHEMA)
+    jobs.stream_rating_ingest(spark, landing, state, max_files_per_trigger=1)
+    got = sorted(tuple(r) for r in jobs.rating_ingest_result(spark, state).collect())
+    assert got == [("r1.dat", 1, 1, 10, 4, None), ("r1.dat", 2, 2, 10, 5, None)]
