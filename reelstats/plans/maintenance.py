@@ -256,29 +256,29 @@ CURRENT_SCHEMA = T.StructType([
 ])
 
 
-def merge_current_ratings(spark: SparkSession, events: DataFrame, table_root: str) -> int:
+def merge_current_ratings(spark: SparkSession, events: DataFrame, table_root: str,
+                          version: int | None = None) -> int:
     """Merge rating events into the current-ratings table; returns the new version.
 
-    Each version holds the latest event of every user and movie.  The winner
-    is a maximum (greatest ts, NULL oldest; then received_at; then star), so
-    merging events again, in any order or batching, leaves the same rows.
+    Each version holds the latest of the new events of every user and movie,
+    and readers pick the latest of all versions.  The winner is a maximum
+    (greatest ts, NULL oldest; then received_at; then star), so merging events
+    again, in any order or batching, leaves the same rows.  A caller that may
+    repeat a merge after a stop names its ``version``.
     """
-    done = versioned.committed_versions(spark, table_root)
+    if version is None:
+        newest = versioned.newest_version(spark, f"{table_root}/changes")
+        version = 0 if newest is None else newest + 1
     incoming = rating_ops.latest_events(events.select(*rating_ops.RATING_COLUMNS))
-    if done:
-        current = versioned.read_version(spark, table_root, done[-1], CURRENT_SCHEMA)
-        incoming = rating_ops.latest_events(current.unionByName(incoming))
-    version = (done[-1] if done else 0) + 1
-    versioned.write_version(incoming, table_root, version)
+    versioned.write_changes(incoming, table_root, version, CURRENT_SCHEMA,
+                            lambda rows: rating_ops.latest_events(rows.drop("v")))
     return version
 
 
 def current_ratings_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """``user_id, movie_id, rating, ts`` of the latest committed version."""
-    done = versioned.committed_versions(spark, table_root)
-    if not done:
-        return spark.createDataFrame([], CURRENT_SCHEMA).drop("received_at")
-    return versioned.read_version(spark, table_root, done[-1], CURRENT_SCHEMA).drop("received_at")
+    """``user_id, movie_id, rating, ts`` of the latest event of every user and movie."""
+    events = versioned.read_changes(spark, table_root, CURRENT_SCHEMA).drop("v")
+    return rating_ops.latest_events(events).drop("received_at")
 
 
 def run_upsert_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,15 @@ ledger entry last; the ledger decides what is committed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Number of changelog versions after which they are merged.
+MERGE_EVERY = 16
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -26,20 +32,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Sorted numbers of the committed versions below ``root``."""
+def _started_versions(spark: SparkSession, root: str) -> list[int]:
     fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):
         return []
-    jvm = spark.sparkContext._jvm
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append(int(name[2:]))
-    return sorted(found)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(int(name[2:]) for name in names if name.startswith("v="))
+
+
+def _is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    return exists(spark, f"{version_path(root, version)}/_SUCCESS")
+
+
+def committed_versions(spark: SparkSession, root: str, after: int = -1) -> list[int]:
+    """Sorted numbers, greater than ``after``, of the committed versions below ``root``."""
+    return [v for v in _started_versions(spark, root) if v > after and _is_committed(spark, root, v)]
+
+
+def newest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The greatest committed version, if given the greatest below ``before``."""
+    started = reversed(_started_versions(spark, root))
+    return next((v for v in started if (before is None or v < before)
+                 and _is_committed(spark, root, v)), None)
 
 
 def version_path(root: str, version: int) -> str:
@@ -62,6 +76,38 @@ def read_version(spark: SparkSession, root: str, version: int,
     return reader.parquet(version_path(root, version))
 
 
+def write_changes(df: DataFrame, root: str, version: int, schema: T.StructType,
+                  merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Add a version of changed rows to a changelog.
+
+    Every ``MERGE_EVERY``-th version also merges the changelog so far into one table, so that
+    readers and the next merge open few versions however long the changelog gets.  ``merge``
+    takes the rows with their version ``v`` and returns the current ones.  Versions up to the
+    newest merged one are not read again.  Writing a version once more gives the same result.
+    """
+    write_version(df, f"{root}/changes", version)
+    if (version + 1) % MERGE_EVERY == 0:
+        current = merge(read_changes(df.sparkSession, root, schema, version))
+        write_version(current.select(*schema.fieldNames()), f"{root}/merged", version)
+
+
+def read_changes(spark: SparkSession, root: str, schema: T.StructType,
+                 merging: int | None = None) -> DataFrame:
+    """The newest merged table of a changelog and all changes since, with their version ``v``.
+
+    While version ``merging`` is merged, its own merged table does not count.
+    """
+    merged = newest_version(spark, f"{root}/merged", merging)
+    changes = committed_versions(spark, f"{root}/changes", -1 if merged is None else merged)
+    rows = spark.createDataFrame([], schema).withColumn("v", F.lit(0))
+    with_version = T.StructType(schema.fields + [T.StructField("v", T.IntegerType())])
+    for folder, versions in (("merged", [] if merged is None else [merged]), ("changes", changes)):
+        if versions:
+            rows = rows.union(spark.read.schema(with_version).option("basePath", f"{root}/{folder}")
+                              .parquet(*(version_path(f"{root}/{folder}", v) for v in versions)))
+    return rows
+
+
 def read_versions(spark: SparkSession, root: str, versions: list[int],
                   schema: T.StructType) -> DataFrame:
     """The union of several versions (for ledgers), empty with ``schema`` when none."""

@@ -66,11 +66,11 @@ def stream_movie_rating_stats(spark: SparkSession, landing: str, state_dir: str,
               .groupBy("movie_id")
               .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").cast("bigint").alias("total")))
     run_until_caught_up(totals, f"{state_dir}/checkpoint", "update",
-                        changelog_writer(f"{state_dir}/changes"))
+                        changelog_writer(f"{state_dir}/totals", ["movie_id"], _MOVIE_TOTALS))
 
 
 def movie_rating_stats_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    current = latest_by_key(spark, f"{state_dir}/changes", ["movie_id"], _MOVIE_TOTALS)
+    current = latest_by_key(spark, f"{state_dir}/totals", ["movie_id"], _MOVIE_TOTALS)
     return current.select("movie_id", "n", (F.col("total") / F.col("n")).alias("avg_rating"))
 
 
@@ -89,13 +89,13 @@ def stream_key_totals(spark: SparkSession, landing: str, state_dir: str,
     totals = (parsed.where(F.col("reason").isNull()).groupBy("name")
               .agg(F.sum(F.col("count").cast("bigint")).alias("total")))
     run_until_caught_up(totals, f"{state_dir}/checkpoint", "update",
-                        changelog_writer(f"{state_dir}/changes"))
+                        changelog_writer(f"{state_dir}/totals", ["name"], _KEY_TOTALS))
     run_until_caught_up(parse.rejects(parsed), f"{state_dir}/rejects-checkpoint", "append",
                         sink_path=f"{state_dir}/rejects")
 
 
 def key_totals_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest_by_key(spark, f"{state_dir}/changes", ["name"], _KEY_TOTALS)
+    return latest_by_key(spark, f"{state_dir}/totals", ["name"], _KEY_TOTALS)
 
 
 # --- Word counts of text files -------------------------------------------------
@@ -110,11 +110,11 @@ def stream_text_word_count(spark: SparkSession, landing: str, state_dir: str,
     counts = (lines.select(F.explode(words(F.col("line"))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     run_until_caught_up(counts, f"{state_dir}/checkpoint", "update",
-                        changelog_writer(f"{state_dir}/changes"))
+                        changelog_writer(f"{state_dir}/totals", ["word"], _WORD_COUNTS))
 
 
 def text_word_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest_by_key(spark, f"{state_dir}/changes", ["word"], _WORD_COUNTS)
+    return latest_by_key(spark, f"{state_dir}/totals", ["word"], _WORD_COUNTS)
 
 
 # --- Top-rated movies against fixed users and movies ---------------------------
@@ -154,9 +154,9 @@ def stream_top_rated_movies(spark: SparkSession, landing: str, users: DataFrame,
                      .agg(F.sum("n").alias("n"), F.sum("total").alias("total"),
                           F.sum(F.when(male, F.col("n")).otherwise(0)).alias("n_male"),
                           F.sum(F.when(female, F.col("n")).otherwise(0)).alias("n_female")))
-        older = [v for v in versioned.committed_versions(spark, snapshots) if v < batch_id]
-        if older:
-            previous = versioned.read_version(spark, snapshots, older[-1], _GENDER_TOTALS)
+        older = versioned.newest_version(spark, snapshots, before=batch_id)
+        if older is not None:
+            previous = versioned.read_version(spark, snapshots, older, _GENDER_TOTALS)
             per_movie = (previous.unionByName(per_movie).groupBy("movie_id")
                          .agg(*(F.sum(c).alias(c) for c in ("n", "total", "n_male", "n_female"))))
         versioned.write_version(per_movie.select(*_GENDER_TOTALS.fieldNames()), snapshots, batch_id)
@@ -173,10 +173,10 @@ def stream_top_rated_movies(spark: SparkSession, landing: str, users: DataFrame,
 
 def top_rated_movies_result(spark: SparkSession, state_dir: str) -> DataFrame:
     root = f"{state_dir}/ranking"
-    done = versioned.committed_versions(spark, root)
-    if not done:
+    newest = versioned.newest_version(spark, root)
+    if newest is None:
         return spark.createDataFrame([], _RANKING)
-    return versioned.read_version(spark, root, done[-1], _RANKING)
+    return versioned.read_version(spark, root, newest, _RANKING)
 
 
 _RANKING = T.StructType([
@@ -205,11 +205,11 @@ def stream_daily_rating_counts(spark: SparkSession, landing: str, state_dir: str
               .agg(F.count(F.lit(1)).alias("n"))
               .select(utc_date(F.unix_seconds(F.col("w.start"))).alias("day"), "n"))
     run_until_caught_up(counts, f"{state_dir}/checkpoint", "update",
-                        changelog_writer(f"{state_dir}/changes"))
+                        changelog_writer(f"{state_dir}/totals", ["day"], _DAY_COUNTS))
 
 
 def daily_rating_counts_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest_by_key(spark, f"{state_dir}/changes", ["day"], _DAY_COUNTS)
+    return latest_by_key(spark, f"{state_dir}/totals", ["day"], _DAY_COUNTS)
 
 
 # --- Current ratings upsert ------------------------------------------------------
@@ -219,7 +219,7 @@ def stream_current_ratings(spark: SparkSession, landing: str, state_dir: str,
     """Merge every micro-batch into the current-ratings table; a replayed batch
     changes nothing because the merge keeps a maximum per user and movie."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        maintenance.merge_current_ratings(spark, batch, f"{state_dir}/table")
+        maintenance.merge_current_ratings(spark, batch, f"{state_dir}/table", batch_id)
     run_until_caught_up(_ratings(spark, landing, max_files_per_trigger),
                         f"{state_dir}/checkpoint", "append", merge)
 

@@ -38,24 +38,22 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, output_mode: str,
     writer.start().awaitTermination()
 
 
-def changelog_writer(root: str) -> Callable[[DataFrame, int], None]:
+def _latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, its row from the newest version."""
+    values = [c for c in changes.columns if c not in keys and c != "v"]
+    return (changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("v")).alias("row"))
+            .select(*keys, *(F.col(f"row.{c}").alias(c) for c in values)))
+
+
+def changelog_writer(root: str, keys: Sequence[str],
+                     schema: T.StructType) -> Callable[[DataFrame, int], None]:
     """A micro-batch writer that stores each batch's changed rows as version ``batch_id``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_version(batch, root, batch_id)
+        versioned.write_changes(batch, root, batch_id, schema, lambda rows: _latest(rows, keys))
     return write
 
 
 def latest_by_key(spark: SparkSession, root: str, keys: Sequence[str],
                   schema: T.StructType) -> DataFrame:
     """Current rows of a changelog: for each key, its row from the newest batch."""
-    done = versioned.committed_versions(spark, root)
-    if not done:
-        return spark.createDataFrame([], schema)
-    with_version = T.StructType(schema.fields + [T.StructField("v", T.IntegerType())])
-    versions = (spark.read.schema(with_version)
-                .option("basePath", root)
-                .parquet(*(versioned.version_path(root, v) for v in done)))
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = F.max_by(F.struct(*values), F.col("v"))
-    return (versions.groupBy(*keys).agg(latest.alias("row"))
-            .select(*keys, *(F.col(f"row.{c}").alias(c) for c in values)))
+    return _latest(versioned.read_changes(spark, root, schema), keys)

@@ -12,8 +12,9 @@ import time
 from reelstats.operators import ratings as rating_ops
 from reelstats.operators import rankings
 from reelstats.sources import lines as parse
-from reelstats.sources import tables
+from reelstats.sources import tables, versioned
 from reelstats.streaming import jobs
+from reelstats.streaming.runner import changelog_writer, latest_by_key
 
 from .conftest import assert_same_rows, rows_of
 
@@ -85,6 +86,26 @@ def test_current_ratings_replays_change_nothing(spark, tmp_path):
                   rating_ops.current_ratings)
 
 
+def test_changelogs_are_merged_and_stay_right(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGE_EVERY", 2)
+    root = str(tmp_path / "totals")
+    schema = "word string, n long"
+    write = changelog_writer(root, ["word"], spark.createDataFrame([], schema).schema)
+    # Made-up totals: 'a' changes in every batch, each other word in one; batch 3 is replayed.
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        rows = [("a", batch_id), (f"w{batch_id}", 1)]
+        write(spark.createDataFrame(rows, schema), batch_id)
+    changes = versioned.read_changes(spark, root, spark.createDataFrame([], schema).schema)
+    assert {r.v for r in changes.select("v").distinct().collect()} == {3, 4}
+    got = dict(latest_by_key(spark, root, ["word"], changes.drop("v").schema).collect())
+    assert got == {"a": 4} | {f"w{i}": 1 for i in range(5)}
+
+
+def test_current_ratings_stay_right_when_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGE_EVERY", 2)
+    test_current_ratings_replays_change_nothing(spark, tmp_path)
+
+
 def test_top_rated_movies_refresh(spark, tmp_path):
     users = spark.createDataFrame([(1, "M"), (2, "F"), (4, "F"), (5, "M"), (6, "F")],
                                   "user_id long, gender string")
