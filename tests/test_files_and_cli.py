@@ -51,6 +51,14 @@ def test_pairs_round_trip_and_refuse_bad_keys(spark, tmp_path):
         sinks.write_scores(df.where(F.col("title") == "a"), out)
 
 
+def test_names_that_begin_with_a_byte_order_mark_survive(spark, tmp_path):
+    # Made-up names; the first and only line of a file loses its mark in Spark's reader.
+    for number, rows in enumerate([[("\ufeffa", 1), ("b", 2), ("\ufeffc", 3)], [("\ufeff", 1)], [("a", 1)]]):
+        out = str(tmp_path / f"counts{number}")
+        sinks.write_counts(spark.createDataFrame(rows, "name string, total long").coalesce(1), out, "name", "total")
+        assert sorted(map(tuple, readback.read_results(spark, out, ",", readback.COUNTS_SCHEMA).collect())) == sorted(rows)
+
+
 def test_readback_rejects_lines_with_other_field_counts(spark, tmp_path):
     folder = str(tmp_path / "res")
     _write(folder, "part-00000", ["a,1", "b,2,3"])
