@@ -1,10 +1,9 @@
 """Approximate aggregates with stated error bounds and bounded memory.
 
-* Distinct raters per movie: HyperLogLog++ (``approx_count_distinct``).
+* Distinct raters per movie: HLL sketches, which stay small for movies with few raters.
 * Distinct raters per genre: one mergeable HLL sketch per movie, unioned per
   genre, so ratings are never fanned out to genres.
-* Star quantiles per movie: Greenwald-Khanna summaries
-  (``percentile_approx``), whose answers are values that occur in the data.
+* Star quantiles per movie: one count per star, which makes them exact.
 * Frequent words: a Misra-Gries summary of at most ``counters`` words per
   task, merged by summing (a mergeable summary: Agarwal et al., "Mergeable
   Summaries", PODS 2012).  Each estimate is below the exact count by at most
@@ -16,17 +15,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.movies import explode_genres
 from reelstats.operators.ratings import valid_ratings
 
 
-def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_raters_per_movie(ratings: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """``movie_id, raters``: estimated distinct users per movie, at least 1."""
+    raters = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k))
     return (valid_ratings(ratings).groupBy("movie_id")
-            .agg(F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).alias("raters")))
+            .agg(F.greatest(raters, F.lit(1)).cast("bigint").alias("raters")))
 
 
 def approx_distinct_raters_per_genre(ratings: DataFrame, movies: DataFrame,
@@ -46,13 +46,17 @@ def approx_distinct_raters_per_genre(ratings: DataFrame, movies: DataFrame,
                     .cast("bigint").alias("raters")))
 
 
-def approx_rating_quantiles(ratings: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """``movie_id, n, median, p90``: approximate star quantiles, rank error 1/accuracy."""
-    q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
-    return (valid_ratings(ratings).groupBy("movie_id")
-            .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-            .select("movie_id", "n", F.col("q")[0].cast("int").alias("median"),
-                    F.col("q")[1].cast("int").alias("p90")))
+def approx_rating_quantiles(ratings: DataFrame) -> DataFrame:
+    """``movie_id, n, median, p90``: the smallest star that so many of the movie's ratings
+    do not exceed."""
+    up_to = [F.count_if(F.col("rating") <= star).alias(f"up_to_{star}") for star in range(1, 5)]
+
+    def quantile(percent: int) -> Column:
+        reached = [F.when(100 * F.col(f"up_to_{star}") >= percent * F.col("n"), star)
+                   for star in range(1, 5)]
+        return F.coalesce(*reached, F.lit(5))
+    return (valid_ratings(ratings).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), *up_to)
+            .select("movie_id", "n", quantile(50).alias("median"), quantile(90).alias("p90")))
 
 
 def _misra_gries(counters: int):
