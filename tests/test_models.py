@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.operators import prediction
+from reelstats.operators import factorization, prediction
 from reelstats.plans import model_reports, model_reports_sql
 from reelstats.sources import tables
 
@@ -83,8 +83,7 @@ def test_als_predicts_unseen_ids_with_the_training_mean(spark):
     train = spark.createDataFrame([(1, 1, 4), (1, 2, 3), (2, 1, 5), (2, 2, 2), (3, 1, 3)],
                                   "user_id long, movie_id long, rating int")
     rows = spark.createDataFrame([(9, 1, 3), (1, 99, 3)], "user_id long, movie_id long, rating int")
-    from reelstats.operators.factorization import als_predictor
-    out = als_predictor(train, rank=2, reg=0.1, max_iter=5)(rows).collect()
+    out = factorization.als_predictor(train, rank=2, reg=0.1, max_iter=5)(rows).collect()
     assert [r.prediction for r in out] == [pytest.approx(17 / 5)] * 2
 
 
@@ -98,6 +97,21 @@ def test_parameter_sweep_grid(spark):
     assert sweep["mse"].min() < scores["global average"]
 
 
+def test_factors_take_ids_above_32_bits(spark):
+    # Made-up ratings; the wide ids are the narrow ones moved up, so the stars must stay close.
+    train = spark.range(400).selectExpr("id % 20 AS user_id", "id % 13 AS movie_id", "int(1 + (id % 20 + id % 13) % 5) AS rating")
+    moved = train.selectExpr("user_id + 5000000000 AS user_id", "movie_id - 7000000000 AS movie_id", "rating")
+    movies = moved.select("movie_id").distinct()
+    model = factorization.fit_als(moved, rank=3, max_iter=5)
+    stars = factorization.als_predictor(moved, model)(moved.distinct())
+    errors = stars.selectExpr("avg(abs(prediction - rating)) AS e", "count(*) AS n").first()
+    assert errors.n == moved.distinct().count() and errors.e < 1.2
+    assert model.users.count() == 20 and model.movies.count() == 13
+    extended = movies.union(spark.range(8_000_000_000, 8_000_000_003).toDF("movie_id"))
+    recommended = factorization.recommend(model, moved, extended, k=2)
+    assert recommended.where("user_id < 5000000000").isEmpty() and recommended.count() == 40
+
+
 def test_recommendations_follow_their_laws(spark):
     path = data_dir("sf0.01")
     recs = model_reports.recommend_movies_per_user(spark, path).toPandas()
@@ -141,7 +155,6 @@ def test_top_k_items_matches_a_full_sort():
 
 
 def test_recommendations_in_item_blocks_equal_one_block(spark):
-    from reelstats.operators import factorization
     path = data_dir("sf0.001")
     train, _ = model_reports._split(spark, path)
     movies = tables.movies(spark, path)
