@@ -18,12 +18,14 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Settings every job of the library relies on: UTC wall clock for all date
 # arithmetic on epoch seconds, adaptive execution for runtime re-planning of
-# joins, partition counts and skewed keys.
+# joins, partition counts and skewed keys; and hash aggregation of sketches for
+# more groups than Spark's default of 128 before it falls back to sorting.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "20000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
