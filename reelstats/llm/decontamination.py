@@ -1,9 +1,9 @@
 """Finds benchmark passages in documents, also edited ones.
 
-The CGK random walk turns edit distance into Hamming distance: it copies a string character
-by character and, by a random bit for each step and character, moves on or repeats it. Windows
-of an item's size whose walks agree with the item's in all sampled positions of at least one
-of many samples are verified by edit distance.
+The search is exact: it finds every passage within the allowed number of edits. An item is cut
+into pieces. As the edits are shared out among the pieces, at least one has no more than its
+share. Wherever enough of a piece's short character runs occur close together, its edit
+distance is computed, and where it is within its share, that of the whole item.
 """
 
 from __future__ import annotations
@@ -15,17 +15,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.wordhash import span_hashes, window_hashes, word_spans
-
 BLANK, END = 32, 0
-WALK_LENGTH = 3
-SAMPLED = 2
-#: Pairs of words that have to meet in a window; one that several items hold counts as a share.
-LEAST_PAIRS = 1.5
-TARGET_RECALL, MAX_SAMPLES = 0.98, 1024
-#: Items compared in one pass over the documents.
-BLOCK_ITEMS = 5_000
-BATCH_WINDOWS = 1024
+#: Bytes of a piece, at most 64, and of the runs that are counted.
+PIECE, RUN = 64, 4
+TABLE_BITS = 14
+#: Runs are counted by blocks of so many bytes; a strip is a stretch of at most so many blocks.
+BLOCK, STRIP_BLOCKS = 8, 32
+#: Bytes of text searched at a time, and strips compared at a time.
+SLICE, BATCH_STRIPS = 1 << 16, 1 << 12
+#: Bytes of the items compared in one pass over the documents.
+PASS_BYTES = 150_000
 _CODES = np.arange(256)
 _KEPT = np.where((_CODES >= 97) & (_CODES <= 122) | (_CODES >= 48) & (_CODES <= 57) | (_CODES >= 128), _CODES, BLANK).astype(np.uint8)
 
@@ -36,24 +35,6 @@ def _plain(data: bytes) -> np.ndarray:
     return kept[(kept != BLANK) | (np.r_[BLANK, kept[:-1]] != BLANK)]
 
 
-def _pairs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each pair of neighbouring words, and where it starts."""
-    starts, ends = word_spans(data)
-    hashes = window_hashes(span_hashes(data, starts, ends), 2)
-    return hashes, starts[: len(hashes)]
-
-
-def walks(strings: np.ndarray, length: int, seed: int) -> np.ndarray:
-    """The CGK walk of each row of `strings`, which END fills up."""
-    bits = np.random.default_rng(seed).integers(0, 2, (length, 256), np.int64)
-    rows, at = np.arange(len(strings)), np.zeros(len(strings), np.int64)
-    out = np.empty((len(strings), length), np.uint8)
-    for step in range(length):
-        out[:, step] = strings[rows, np.minimum(at, strings.shape[1] - 1)]
-        at += bits[step, out[:, step]]
-    return out
-
-
 def edit_distance_within(item: bytes, text: bytes) -> int:
     """The fewest edits that turn `item` into any part of `text` (bit-parallel)."""
     masks: dict[int, int] = {}
@@ -68,133 +49,182 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
         up, down = minus | ~(carried | plus) & full, plus & carried
         distance += bool(up & last) - bool(down & last)
         least = min(least, distance)
+        if not least:
+            break
         up, down = up << 1, down << 1
         plus = (down | ~((match | minus) | up)) & full
         minus = up & (match | minus) & full
     return least
 
 
+def _runs(data: np.ndarray) -> np.ndarray:
+    """A slot for the RUN bytes from each position on."""
+    total = np.zeros(max(0, len(data) - RUN + 1), np.uint32)
+    for offset in range(RUN):
+        total = total << np.uint32(8) | data[offset : offset + len(total)]
+    return (total * np.uint32(0x9E3779B1) >> np.uint32(32 - TABLE_BITS)).astype(np.int64)
+
+
 class Items:
     """Benchmark items, ready to be looked for."""
 
-    def __init__(self, texts: list[str], least_similarity: float, seed: int = 5):
-        self.strings = [_plain(text.lower().encode("utf-8", "surrogatepass")) for text in texts]
-        self.least_similarity, self.seed = least_similarity, seed
-        self.size = np.array([len(x) for x in self.strings], np.int64)
+    def __init__(self, strings: list[bytes], least_similarity: float):
+        self.strings = strings
+        self.size = np.array([len(x) for x in strings], np.int64)
         self.slack = ((1 - least_similarity) * self.size + 1e-9).astype(np.int64)
-        self.walk = WALK_LENGTH * int(self.size.max(initial=1))
-        found = [_pairs(x) for x in self.strings]
-        hashes, places = (np.concatenate([x[i] for x in found]) if found else np.empty(0, np.int64) for i in (0, 1))
-        item = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.places, self.item = hashes[order], places[order], item[order]
-        self.weight = 1 / (np.searchsorted(self.hashes, self.hashes, side="right") - np.searchsorted(self.hashes, self.hashes))
-        self.least = np.minimum(LEAST_PAIRS, 0.5 * np.bincount(self.item, self.weight, len(found)))
-        self.walked = walks(self._table(self.strings), self.walk, seed)
-        self.samples = self._samples_needed()
-
-    def _table(self, strings: list[np.ndarray]) -> np.ndarray:
-        table = np.full((len(strings), int(self.size.max(initial=1)) + 1), END, np.uint8)
-        for row, string in zip(table, strings):
-            row[: min(len(string), len(row) - 1)] = string[: len(row) - 1]
-        return table
-
-    def agree(self, windows: list[np.ndarray], item: np.ndarray, samples: np.ndarray) -> np.ndarray:
-        """Whether a window's walk equals its item's in all positions of at least one sample."""
-        walked = walks(self._table(windows), self.walk, self.seed)
-        places = (samples[None] * (WALK_LENGTH * self.size[item])[:, None, None] * 0.6).astype(np.int64)
-        rows = np.arange(len(item))[:, None, None]
-        return (walked[rows, places] == self.walked[item][rows, places]).all(axis=2).any(axis=1)
-
-    def _samples_needed(self) -> np.ndarray:
-        """Doubles the number of samples until items with as many random edits as are allowed
-        are recognised at the target rate."""
-        draw = np.random.default_rng(self.seed)
-        tried = np.resize(np.arange(len(self.strings)), 200) if self.strings else np.empty(0, np.int64)
-        edited = []
-        for number in tried:
-            string = self.strings[number].tolist()
-            for _ in range(int(self.slack[number])):
-                at, kind = int(draw.integers(0, len(string))), int(draw.integers(0, 3))
-                string[at : at + (kind != 0)] = [int(draw.integers(97, 123))] * (kind != 1)
-            edited.append(np.array(string, np.uint8))
-        count = 16
-        while True:
-            samples = draw.random((count, SAMPLED))
-            if count >= MAX_SAMPLES or not len(tried) or self.agree(edited, tried, samples).mean() >= TARGET_RECALL:
-                return samples
-            count *= 2
-
-    def windows(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Items that `text` may hold, and where: pairs of words of an item occur there in the
-        item's order and spacing."""
-        hashes, starts = _pairs(text)
-        low, high = np.searchsorted(self.hashes, hashes), np.searchsorted(self.hashes, hashes, side="right")
-        hits = high - low
-        if not hits.any():
-            return hits[:0], hits[:0]
-        entry = np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
-        item, begin = self.item[entry], np.repeat(starts, hits) - self.places[entry]
-        order = np.lexsort((begin, item))
-        item, begin, weight = item[order], begin[order], self.weight[entry[order]]
-        first = np.flatnonzero(np.r_[True, (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > self.slack[item[1:]])])
-        count = np.diff(np.r_[first, len(item)])
-        middle = first + count // 2
-        middle = middle[np.add.reduceat(weight, first) >= self.least[item[middle]]]
-        return item[middle], begin[middle]
+        pieces = -(-self.size // PIECE)
+        self.item = np.repeat(np.arange(len(strings)), pieces)
+        nth = np.arange(len(self.item)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        size, pieces = self.size[self.item], pieces[self.item]
+        self.offset = size * nth // pieces
+        self.length = size * (nth + 1) // pieces - self.offset
+        self.share = self.slack[self.item] * self.length // size
+        self.width = int((self.length + self.share).max(initial=1))
+        self.least_runs = np.maximum(0, self.length - RUN + 1 - RUN * self.share).astype(np.uint8)
+        self.held = np.zeros((1 << TABLE_BITS, len(self.item)), np.uint8)
+        #: For each piece and byte, where the byte stands in the piece; the last one is bit 63.
+        self.masks = np.zeros((len(self.item), 256), np.uint64)
+        self.unused = np.array([(1 << 64 - int(x)) - 1 for x in self.length], np.uint64)
+        for number, (item, offset, length) in enumerate(zip(self.item, self.offset, self.length)):
+            piece = np.frombuffer(strings[item], np.uint8)[offset : offset + length]
+            self.held[_runs(piece), number] = 1
+            np.bitwise_or.at(self.masks[number], piece, np.uint64(1) << np.arange(64 - length, 64).astype(np.uint64))
+        self.masks |= self.unused[:, None]
+
+    def _strips(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces, and the first and last block in which a passage like them may start."""
+        runs = _runs(data)
+        runs = runs[: len(runs) // BLOCK * BLOCK]
+        counts = np.concatenate([self.held[runs[at : at + 4096]].reshape(-1, BLOCK, len(self.item)).sum(axis=1, dtype=np.uint8)
+                                 for at in range(0, len(runs), 4096)])
+        blocks = -(-self.width // BLOCK) + 1
+        near = counts[: len(counts) - blocks + 1].copy()
+        for offset in range(1, blocks):
+            near += counts[offset : offset + len(near)]
+        piece, block = np.nonzero(np.ascontiguousarray((near >= self.least_runs).T))
+        new = (piece[1:] != piece[:-1]) | (block[1:] - block[:-1] > blocks) | (block[1:] // STRIP_BLOCKS != block[:-1] // STRIP_BLOCKS)
+        first = np.flatnonzero(np.r_[True, new][: len(piece)])
+        return piece[first], block[first], block[np.r_[first[1:], len(piece)][: len(first)] - 1]
+
+    def _within_share(self, data: np.ndarray, piece: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Whether each strip of `data`, longest first, holds its piece with no more edits than
+        its share (bit-parallel, see `edit_distance_within`)."""
+        plus, minus = ~self.unused[piece], np.zeros(len(piece), np.uint64)
+        left = self.share[piece] - self.length[piece]
+        most, row, masks, top = left.copy(), piece * 256, self.masks.ravel(), np.uint64(63)
+        active = np.searchsorted(-length, -np.arange(length[0]), side="left")
+        for step, count in enumerate(active):
+            p, m, spare = plus[:count], minus[:count], left[:count]
+            match = masks[row[:count] + data[start[:count] + step]]
+            carried = match & p
+            carried += p
+            carried ^= p
+            match |= m
+            carried |= match
+            down = p & carried
+            carried |= p
+            up = np.invert(carried, out=carried)
+            up |= m
+            spare -= (up >> top).view(np.int64)
+            spare += (down >> top).view(np.int64)
+            np.maximum(most[:count], spare, out=most[:count])
+            up <<= np.uint64(1)
+            down <<= np.uint64(1)
+            np.bitwise_and(up, match, out=m)
+            up |= match
+            np.invert(up, out=up)
+            np.bitwise_or(up, down, out=p)
+        return most >= 0
+
+    def _places(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items, and the stretches of `data` in which one of their pieces was found."""
+        margin = (-(-self.width // BLOCK) + 2) * BLOCK
+        padded = np.r_[data, np.full(margin + 2 * BLOCK, END, np.uint8)]
+        for at in range(0, len(data), SLICE):
+            part = padded[at : at + SLICE + margin + BLOCK]
+            piece, first, last = self._strips(part)
+            start, length = first * BLOCK, np.minimum((last - first + 1) * BLOCK + self.width, len(part) - first * BLOCK)
+            order = np.argsort(-length, kind="stable")
+            for begin in range(0, len(order), BATCH_STRIPS):
+                some = order[begin : begin + BATCH_STRIPS]
+                for one in some[self._within_share(part, piece[some], start[some], length[some])]:
+                    yield int(piece[one]), at + int(start[one]), at + int(start[one] + length[one])
 
     def search(self, texts: Iterable[np.ndarray]) -> Iterator[tuple[int, int, int]]:
         """The number of each text, each item it holds, and the edit distance."""
-        waiting: list[tuple[int, int, int, np.ndarray]] = []
-        for number, text in enumerate(texts):
-            waiting += [(number, int(i), int(b), text) for i, b in zip(*self.windows(text))]
-            if len(waiting) >= BATCH_WINDOWS:
-                yield from self._verified(waiting)
-                waiting = []
-        yield from self._verified(waiting)
-
-    def _verified(self, waiting: list[tuple[int, int, int, np.ndarray]]) -> Iterator[tuple[int, int, int]]:
-        best: dict[tuple[int, int], int] = {}
-        for at in range(0, len(waiting), BATCH_WINDOWS):
-            part = waiting[at : at + BATCH_WINDOWS]
-            windows = [text[max(0, begin) : max(0, begin) + self.size[item]] for _, item, begin, text in part]
-            for row in np.flatnonzero(self.agree(windows, np.array([item for _, item, _, _ in part]), self.samples)):
-                number, item, begin, text = part[row]
-                near = text[max(0, begin - self.slack[item]) : begin + self.size[item] + self.slack[item]]
-                distance = edit_distance_within(self.strings[item].tobytes(), near.tobytes())
-                if distance <= self.slack[item]:
-                    best[number, item] = min(distance, best.get((number, item), distance))
-        yield from ((*found, distance) for found, distance in best.items())
+        waiting, first, size = [], 0, 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text) + 1
+            if size >= SLICE:
+                yield from self._found(waiting, first)
+                waiting, first, size = [], first + len(waiting), 0
+        if waiting:
+            yield from self._found(waiting, first)
+
+    def _found(self, texts: list[np.ndarray], number: int) -> Iterator[tuple[int, int, int]]:
+        data = np.concatenate([part for text in texts for part in (text, np.array([END], np.uint8))])
+        borders = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        stretches: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        for piece, start, end in self._places(data):
+            item = int(self.item[piece])
+            before = int(self.offset[piece] + self.slack[item])
+            behind = int(self.size[item] - self.offset[piece] - self.length[piece] + self.slack[item])
+            for text in range(int(np.searchsorted(borders, start, side="right")) - 1, int(np.searchsorted(borders[:-1], end))):
+                stretches.setdefault((text, item), []).append(
+                    (max(int(borders[text]), start - before), min(int(borders[text + 1]) - 1, end + behind)))
+        for (text, item), found in stretches.items():
+            joined: list[list[int]] = []
+            for start, end in sorted(found):
+                if joined and start <= joined[-1][1]:
+                    joined[-1][1] = max(end, joined[-1][1])
+                else:
+                    joined.append([start, end])
+            distance = min(edit_distance_within(self.strings[item], data[start:end].tobytes()) for start, end in joined)
+            if distance <= self.slack[item]:
+                yield number + text, item, distance
+
+
+def _letters(text: str) -> np.ndarray:
+    return _plain(text.lower().encode("utf-8", "surrogatepass"))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_similarity: float = 0.8,
                             key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each document and item it holds: `key, item_id, distance, similarity`.
 
-    Case, punctuation and white space do not count; the similarity is 1 - edits / length of
-    the item. `benchmark` (`item_id, text`) is the query set: it is held by every task in
-    blocks of BLOCK_ITEMS, with one pass over `docs` for each block. Items without letters or
-    digits, and missing texts, match nothing; items with equal texts are all reported; repeated
-    rows of `docs` are reported each. Other columns are ignored.
+    Case, punctuation and white space do not count; edits are counted in bytes of UTF-8, and the
+    similarity is 1 - edits / length of the item. An item may also stand inside a longer word, so
+    that texts without blanks are searched like others; items of a few letters are found in most
+    documents. `benchmark` (`item_id, text`) is the query set: every task holds PASS_BYTES of it
+    at a time, with one pass over `docs` for each such part, and the time grows with its length.
+    Items without letters or digits, and missing texts, match nothing; items with equal texts are
+    all reported; repeated rows of `docs` are reported each. Other columns are ignored.
     """
     rows = benchmark.where("text is not null").select("item_id", "text").distinct().orderBy("item_id", "text").collect()
-    rows = [row for row in rows if len(_plain(row["text"].lower().encode("utf-8", "surrogatepass")).tobytes().strip())]
+    items = [(row["item_id"], string) for row in rows if (string := _letters(row["text"]).tobytes().strip())]
     schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, item_id bigint, distance int, similarity double"
     given = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
 
-    def block(part: list) -> DataFrame:
-        ids, items = [row["item_id"] for row in part], Items([row["text"] for row in part], least_similarity)
-
+    def compared(part: list[tuple[int, bytes]]) -> DataFrame:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            looked_for = Items([string for _, string in part], least_similarity)
             for batch in batches:
-                texts = (_plain(body.lower().encode("utf-8", "surrogatepass")) for body in batch["text"])
-                found = [(batch["key"].iloc[row], ids[i], distance, 1 - distance / items.size[i])
-                         for row, i, distance in items.search(texts)]
+                found = [(batch["key"].iloc[row], part[i][0], distance, 1 - distance / len(part[i][1]))
+                         for row, i, distance in looked_for.search(map(_letters, batch["text"]))]
                 yield pd.DataFrame(found, columns=[key, "item_id", "distance", "similarity"])
 
         return given.mapInPandas(run, schema)
 
-    result = docs.sparkSession.createDataFrame([], schema)
-    for at in range(0, len(rows), BLOCK_ITEMS):
-        result = block(rows[at : at + BLOCK_ITEMS]) if at == 0 else result.union(block(rows[at : at + BLOCK_ITEMS]))
+    parts: list[list[tuple[int, bytes]]] = []
+    size = PASS_BYTES
+    for item in items:
+        if size + len(item[1]) > PASS_BYTES:
+            parts.append([])
+            size = 0
+        parts[-1].append(item)
+        size += len(item[1])
+    result = compared(parts[0]) if parts else docs.sparkSession.createDataFrame([], schema)
+    for part in parts[1:]:
+        result = result.union(compared(part))
     return result
