@@ -29,6 +29,25 @@ CONTEXTS = (
     ("db/rows.csv", "uuid ", " , next", "uuid", 0),
     ("web/4", "the sum of it ", " and so on", "repeated", 0),
     ("assets/img", "data:image/png;base64,", ")", "mixed64", 0),
+    ("app/env", "password: ", "", "mixed10", 1),
+    ("src/config.py", 'password = "', '"', "marked", 1),
+    ("web/12", 'password = "', '"', "mixed8", 1),
+    ("src/config.py", '"api_key": "', '", ', "mixed8", 1),
+    ("notes.txt", "pwd: ", " and", "mixed8", 1),
+    ("app/env", "password=", "", "lower12", 1),
+    ("web/11", "password: ", " and", "lower12", 1),
+    ("web/5", "db_pwd=", " and so on", "marked", 1),
+    ("deploy/settings.yml", "passwd: ", "", "chosen", 1),
+    ("web/6", 'the password = "', '" was used', "chosen", 1),
+    ("src/client.js", 'secret = "', '"', "letters40", 1),
+    ("app/env", "AWS_ACCESS_KEY_ID=", "", "letters20", 1),
+    ("web/7", "you can use ", " for it", "letters20", 1),
+    ("web/8", "and the ", " is old", "names", 0),
+    ("web/9", "", "", "names", 0),
+    ("src/api.py", "auth = ", "", "names", 0),
+    ("src/api.py", "password: ", " and", "plain", 0),
+    ("src/api.py", "token = ", "", "plain", 0),
+    ("web/10", 'secret: "', '"', "plain", 0),
 )
 
 
@@ -38,7 +57,17 @@ def labelled_findings(spark: SparkSession, each: int = 25) -> DataFrame:
     mixed = F.regexp_replace(F.base64(F.encode(hexes, "utf-8")), "=", "")
     mixed = F.concat(F.translate(F.substring(F.base64(F.unhex(hexes)), 1, 43), "+/=", "x7Q"), F.substring(mixed, 20, 21))
     words = F.element_at(F.array(*map(F.lit, ("annual-report-of-the-year-", "index/main/chapter/part", "holiday_photo_with_family_", "the-best-way-to-cook-rice-"))), (F.col("id") % 4 + 1).cast("int"))
+    one_of = lambda *texts: F.element_at(F.array(*map(F.lit, texts)), (F.col("id") % len(texts) + 1).cast("int"))
+    letters = F.translate(mixed, "0123456789", "qWzKxJvPbG")
     values = {
+        "mixed8": F.substring(mixed, 3, 8), "mixed10": F.substring(mixed, 1, 10), "letters40": F.substring(letters, 1, 40),
+        "lower12": F.lower(F.substring(letters, 1, 12)),
+        "letters20": F.concat(F.lit("AKIA"), F.upper(F.substring(letters, 1, 16))),
+        "marked": F.concat(F.substring(mixed, 1, 4), one_of("!", "@", "%", "."), F.substring(mixed, 5, 5), one_of("#", "$", "&"), F.substring(mixed, 10, 2)),
+        "chosen": F.concat(one_of("Summer", "dragon", "Monkey", "hunter", "Berlin"), F.substring(F.conv(F.substring(hexes, 1, 8), 16, 10), 1, 3), one_of("!", "", "?")),
+        "names": one_of("internationalization", "getElementsByClassName", "the-history-of-the-old-town", "CONFIGURATION_OPTIONS_TABLE", "content/themes/pictures/summer",
+                        "Rechtsschutzversicherung", "electroencephalographically", "thehathandionthereofinges", "TERMS_AND_CONDITIONS_OF_SALE", "----------------------Notes"),
+        "plain": one_of("None", "string", "required", "process.env.PASSWORD", "getPassword()", "${DB_PASSWORD}", "optional", "forgotten", "incorrect", "self.token", "there are many ways"),
         "hex32": F.substring(hexes, 1, 32), "hex40": F.substring(hexes, 1, 40), "hex64": hexes,
         "mixed20": F.substring(mixed, 1, 20), "mixed32": F.substring(mixed, 1, 32), "mixed40": F.substring(mixed, 1, 40),
         "mixed64": mixed, "upper20": F.concat(F.lit("AK"), F.upper(F.substring(mixed, 1, 18))),

@@ -1,8 +1,9 @@
 """Finds secrets such as access tokens in texts, and masks them.
 
-Long strings of letters and digits are candidates; a random forest removes the false ones by
-their length, their changes between kinds of characters, the share of dictionary words in
-them, the path of the text and the neighbouring words.
+Long strings of letters and digits are candidates, and so is what is assigned to a secret's
+name; a random forest removes the false ones by their length, their changes between kinds of
+characters, the share of dictionary words in them, the path of the text and the neighbouring
+words.
 """
 
 from __future__ import annotations
@@ -16,19 +17,27 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.tables import few_or_many, saved
 
-#: At least 20 characters that secrets consist of, among them a letter and a digit.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,4096}[0-9])(?=[0-9+/_-]{0,4096}[A-Za-z])"
-             r"[A-Za-z0-9+/_-]{20,}")
+#: Words that name secrets.
+SECRET_WORDS = "token|secret|passw|passphrase|api.?key|access.?key|private.?key|credential|auth(?!ors?\\b)|bearer|pwd"
+#: Stands between a secret's name and its value.
+_ASSIGNED = (r"(?<=[=:\s\"'])(?<=[=:]>?\s{0,3}(?:(?i:bearer|basic)\s)?[\"']?)"
+             rf"(?<=(?i:{SECRET_WORDS})[\w.-]{{0,20}}[\"'\]]{{0,2}}\s{{0,3}}:?[=:]>?\s{{0,3}}(?:(?i:bearer|basic)\s)?[\"']?)")
+#: A value between quotes, or one up to the next blank without the punctuation behind it.
+_VALUE = (r"(?:(?<=\")[^\"\r\n]{4,4096}(?=\")|(?<=')[^'\r\n]{4,4096}(?=')"
+          r"|[^\s\"'<>]{3,4096}[^\s\"'<>,;.)\]}])")
+#: At least 4 characters assigned to a secret's name, or 20 that tokens and keys consist of.
+CANDIDATE = (rf"{_ASSIGNED}{_VALUE}"
+             r"|(?<![A-Za-z0-9+/_-])(?=[+/_-]{0,4096}[A-Za-z0-9])[A-Za-z0-9+/_-]{20,}")
 MASK = "[SECRET]"
 CONTEXT = 60
-FEATURES = ("length", "digits", "upper", "changes", "kinds", "dictionary", "hexadecimal",
+FEATURES = ("length", "digits", "upper", "changes", "kinds", "dictionary", "odd_pairs", "marks", "hexadecimal",
             "path_harmless", "secret_word", "harmless_word", "assigned")
-#: Words that name secrets, words that name harmless strings, and other common parts of names.
-SECRET_WORDS = "token|secret|passw|api.?key|access.?key|private.?key|credential|auth|bearer|pwd"
+#: Words that name harmless strings, other common parts of names, and pairs of letters that words rarely hold.
 HARMLESS_WORDS = "commit|sha-?[0-9]|md5|checksum|digest|integrity|uuid|guid|revision|base64|https?:|order|number"
 DICTIONARY = ("example|sample|dummy|test|your|here|token|key|password|value|secret|report|index|main|chapter|part|"
               "holiday|photo|with|family|best|way|cook|rice|the|and|for|year|annual|file|page|image|data|user|name|"
               "home|news|blog|post|article|list|view|item|x{4,}")
+ODD_PAIRS = "(?i)q[^u\\W\\d_]|[jvxz][bcdfghjklmnpqrstvwxz]|[bcdfghjklmpqrstvwxz][jqxz]|[bcdfgkmptw][bdfgkvw]|[a-z]w[bcdfgjklmpqtvxz]"
 HARMLESS_PATHS = r"test|doc|readme|example|lock|sums?$|\.log|asset"
 #: More masked documents than this are joined by a shuffle.
 MAX_BROADCAST_MASKS = 100_000
@@ -44,6 +53,7 @@ def _with_features(found: DataFrame) -> DataFrame:
         "changes": share("(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]"),
         "kinds": F.size(F.array_distinct(F.split(F.substring(value, 1, 64), ""))) / F.least(size, F.lit(64)),
         "dictionary": 1 - F.length(F.regexp_replace(F.lower(value), DICTIONARY, "")) / size,
+        "odd_pairs": share(ODD_PAIRS), "marks": share("[^A-Za-z0-9+/_-]"),
         "hexadecimal": value.rlike("^[0-9a-fA-F]+$").cast("double"),
         "path_harmless": F.coalesce(F.lower("path").rlike(HARMLESS_PATHS).cast("double"), F.lit(0.0)),
         "secret_word": F.substring(last, -24, 24).rlike(SECRET_WORDS).cast("double"),
@@ -96,7 +106,7 @@ def mask_secrets(docs: DataFrame, model: PipelineModel, key: str = "doc_id", tex
                  path: str = "source") -> DataFrame:
     """`docs` with the same rows and columns, each found secret replaced by MASK.
 
-    A string found to be a secret somewhere in a document is masked in all of it.
+    A string found to be a secret somewhere in a document is masked wherever it is a candidate there.
     """
     found = _scored(docs, model, key, text, path).where("score >= 0.5").groupBy("key").agg(F.collect_set("value").alias("values"))
     found = few_or_many(saved(found.select(F.col("key").alias("_masked_key"), F.col("values").alias("_masked")), "secrets"), MAX_BROADCAST_MASKS)
