@@ -7,6 +7,7 @@ columns; the last one returns the packed pieces.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats.llm.decontamination import find_benchmark_passages
 from reelstats.llm.line_quality import QualityRules, fit_lines, keep_good_documents
@@ -31,9 +32,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves out documents that hold a benchmark item."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return without(docs, found.select("doc_id"))
+    """Leaves out documents that hold a benchmark item. They are told apart by their texts, so
+    that those without an id are left out too."""
+    keyed = docs.withColumn("text_sha256", F.sha2("text", 256))
+    found = find_benchmark_passages(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="text_sha256")
+    return without(keyed, found.select("text_sha256"), "text_sha256").drop("text_sha256")
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -102,17 +102,18 @@ def scan_secrets(docs: DataFrame, model: PipelineModel, key: str = "doc_id", tex
         "score", (F.col("score") >= 0.5).alias("is_secret"))
 
 
-def mask_secrets(docs: DataFrame, model: PipelineModel, key: str = "doc_id", text: str = "text",
-                 path: str = "source") -> DataFrame:
+def mask_secrets(docs: DataFrame, model: PipelineModel, text: str = "text", path: str = "source") -> DataFrame:
     """`docs` with the same rows and columns, each found secret replaced by MASK.
 
     A string found to be a secret somewhere in a document is masked wherever it is a candidate there.
+    Findings belong to a text, not to an id, so that documents without an id are masked too.
     """
-    found = _scored(docs, model, key, text, path).where("score >= 0.5").groupBy("key").agg(F.collect_set("value").alias("values"))
+    digest = F.sha2(F.col(text), 256)
+    found = _scored(docs.select(digest.alias("_digest"), text, path), model, "_digest", text, path).where("score >= 0.5").groupBy("key").agg(F.collect_set("value").alias("values"))
     found = few_or_many(saved(found.select(F.col("key").alias("_masked_key"), F.col("values").alias("_masked")), "secrets"), MAX_BROADCAST_MASKS)
     values = F.regexp_extract_all(F.col(text), F.lit(CANDIDATE), F.lit(0))
     parts = F.split(F.col(text), CANDIDATE, -1)
     shown = lambda value, part: F.concat(F.when(F.array_contains("_masked", value), MASK).otherwise(value), part)
     masked = F.concat(parts[0], F.array_join(F.zip_with(values, F.slice(parts, F.lit(2), F.size(values)), shown), ""))
-    return docs.join(found, F.col(key) == F.col("_masked_key"), "left").withColumn(
+    return docs.join(found, digest == F.col("_masked_key"), "left").withColumn(
         text, F.when(F.col("_masked").isNull(), F.col(text)).otherwise(masked)).select(*docs.columns)
