@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelstats.session import scratch_path
 
-#: More rows than this are joined by a shuffle instead of a broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
+#: More rows or bytes of strings than this are joined by a shuffle instead of a broadcast.
+MAX_BROADCAST_ROWS, MAX_BROADCAST_BYTES = 2_000_000, 64_000_000
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -20,8 +20,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def few_or_many(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A saved table, marked for broadcast only if its row count is within the bound."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+    """A saved table, marked for broadcast only if its rows and their strings are within the bounds."""
+    wide = [name for name, kind in table.dtypes if not kind.endswith("int")]
+    size = F.sum(F.octet_length(F.to_json(F.struct(*wide)))) if wide else F.lit(0)
+    rows, size = table.agg(F.count("*"), F.coalesce(size, F.lit(0))).first()
+    return F.broadcast(table) if rows <= max_rows and size <= MAX_BROADCAST_BYTES else table
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
