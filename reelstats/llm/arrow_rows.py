@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,8 +14,20 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def batches_of(rows: Iterable[tuple], schema: StructType, size: int = 2000) -> Iterator[pa.RecordBatch]:
-    arrow, rows = to_arrow_schema(schema), iter(rows)
-    while part := list(islice(rows, size)):
-        yield pa.RecordBatch.from_arrays(
+def batches_of(rows: Iterable[tuple], schema: StructType, weight: Callable[[tuple], int] = lambda row: 1,
+               limit: int = 2000) -> Iterator[pa.RecordBatch]:
+    """Batches that end with the row that brings their weight to the limit, or after 2,000 rows."""
+    arrow, part, size = to_arrow_schema(schema), [], 0
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
             [pa.array(values, kind.type) for values, kind in zip(zip(*part), arrow)], schema=arrow)
+
+    for row in rows:
+        part.append(row)
+        size += weight(row)
+        if size >= limit or len(part) == 2000:
+            yield batch()
+            part, size = [], 0
+    if part:
+        yield batch()

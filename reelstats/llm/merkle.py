@@ -24,7 +24,7 @@ from pyspark.sql.types import DataType, StructType
 from reelstats.llm.arrow_rows import batches_of, rows_of
 from reelstats.llm.tables import few_or_many, saved
 
-ARITY, BLOCK_LEVELS = 3, 9
+ARITY, BLOCK_LEVELS = 3, 7
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 Path = tuple[tuple[str, str], ...]
@@ -201,14 +201,14 @@ def merkle_proofs(docs: DataFrame, received: Mapping[str, Column] | None = None,
     original siblings; the copy is `verified` if it equals `root`.
 
     Missing keys come first, rows that share a key are ordered by their digests, and repeated rows
-    are leaves of their own. An empty table has no rows. Texts are hashed whole by Spark and do
-    not leave the first scan. Columns that are not in `fields` are ignored.
+    are leaves of their own. An empty table has no rows. Texts are hashed whole by Spark in one
+    scan. Columns that are not in `fields` are ignored.
     """
     received = received or {}
     leaf = _leaf(F.col(name) for name in fields)
-    leaves = _numbered(docs.select(
+    leaves = _numbered(saved(docs.select(
         F.col(key).alias("name"), F.col(group).cast("string").alias("group"), leaf.alias("digest"),
-        (_leaf(received.get(name, F.col(name)) for name in fields) if received else leaf).alias("received")),
+        (_leaf(received.get(name, F.col(name)) for name in fields) if received else leaf).alias("received")), "hashed"),
         "group", "name", "digest")
     groups = saved(leaves.groupBy("group").agg(F.min("place").alias("tree"), F.count("*").alias("size")), "groups")
     groups = few_or_many(groups.withColumnRenamed("group", "own"))

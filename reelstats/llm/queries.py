@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelstats.llm import (decontamination, line_quality, packing, secret_examples, secret_scan, similar_documents,
+from reelstats.llm import (decontamination, line_quality, packing, pieces, secret_examples, secret_scan, similar_documents,
                            token_counts, toxicity, url_filter, warc)
 from reelstats.llm.tables import documents
 from reelstats.llm.token_ids import tokenizer_file
@@ -60,3 +61,12 @@ def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def groups_of_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return similar_documents.similar_document_groups(documents(spark, folder))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the ids of each text and of what they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.encode_documents(documents(spark, folder), model).select("doc_id", "ids")
+    return pieces.decode_documents(encoded, model).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -60,7 +60,7 @@ def key(row):
     return tuple((value is not None, value) for value in row)
 
 
-@pytest.mark.parametrize("levels", [1, 9])
+@pytest.mark.parametrize("levels", [1, 7])
 def test_proofs_match_plain_trees(spark, levels):
     many = [(i, f"s{i * i % 3}", "en", i, f"text\n{i}" if i % 2 else f"text {i}") for i in range(100, 180)]
     rows = ODD_ROWS + many
