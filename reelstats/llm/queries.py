@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm import (decontamination, line_quality, packing, pieces, secret_examples, secret_scan, similar_documents,
-                           token_counts, toxicity, url_filter, warc)
+                           token_counts, token_pairs, toxicity, url_filter, warc)
 from reelstats.llm.tables import documents
 from reelstats.llm.token_ids import tokenizer_file
 from reelstats.session import scratch_path
@@ -70,3 +70,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.decode_documents(encoded, model).select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return token_pairs.aligned_tokens(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
