@@ -8,9 +8,8 @@ summed in a tree. A second pass aligns every document again and looks its pairs
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache, reduce
 from itertools import chain
@@ -23,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from reelstats.llm.arrow_rows import batches_of, rows_of
 from reelstats.llm.perfect_hash import PerfectHash
@@ -33,13 +32,18 @@ from reelstats.llm.tables import saved
 #: Distinct pairs that are looked up in one pass: 16 bytes of each worker's memory for each.
 MAX_PAIRS = 8_000_000
 #: Bytes of text aligned at a time, characters of remembered words, and pairs a task counts at a time.
-PORTION, REMEMBERED, COUNTED = 1 << 20, 1 << 22, 1 << 19
+PORTION, REMEMBERED, COUNTED = 1 << 20, 6 << 20, 1 << 20
 #: Entries of a part of a vector, and vectors summed at a time.
 PART, FAN_IN = 1 << 16, 32
+#: How byte-level tokenizers part a text before they join bytes.
+_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: Where neither tokenizer ever joins characters: before a blank or line feed between visible
 #: characters, behind such a line feed, and between a letter and a punctuation mark.
-CUT = re.compile(rf"(?<=\S)(?= \S)|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)|(?<=[{_LETTER}])(?=[.,;:!?])")
+_CUT = re.compile(rf"(?<=\S)(?= \S)|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)|(?<=[{_LETTER}])(?=[.,;:!?])")
+
+#: White space besides blanks and line feeds, and characters that mean something here.
+_ODD = re.compile("[\0\t\v-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -49,78 +53,148 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(code): code for code in visible} | {chr(256 + i): code for i, code in enumerate(others)}
 
 
+def _byte_encoding(tokenizer: str) -> tuple[Encoding, list[bytes]]:
+    """A byte-level tokenizer file as an encoding that ranks merges by their ids, and each id's bytes."""
+    given, codes = json.loads(tokenizer), _byte_of_letter()
+    vocabulary, merges = given["model"]["vocab"], given["model"]["merges"]
+    numbers = [vocabulary["".join(merge if isinstance(merge, list) else merge.split(" "))] for merge in merges]
+    if numbers != sorted(numbers) or given["normalizer"] or given["pre_tokenizer"]["type"] != "ByteLevel":
+        raise ValueError("needs a byte-level tokenizer whose ids follow the order of its merges")
+    special = {token["content"] for token in given["added_tokens"]}
+    held = {number: bytes(map(codes.__getitem__, name)) for name, number in vocabulary.items() if name not in special}
+    return (Encoding("bytes", pat_str=_PARTS, mergeable_ranks={name: number for number, name in held.items()}, special_tokens={}),
+            [held.get(number, b"") for number in range(max(held) + 1)])
+
+
+def _words(text: str) -> list[str]:
+    """Parts of a blank and the text, cut only where neither tokenizer joins characters. A part is
+    written without its blank; one that does not begin with a blank begins with a line feed or
+    has a zero in front."""
+    if (text[0] in " \n" or text[-1] == " " or text.endswith("\n\n") or "  " in text or " \n" in text or "\n " in text
+            or "\n\n\n" in text or _ODD.search(text)):
+        return ["\0" + part for part in _CUT.split(" " + text)]
+    return text.replace("\n", " \n").split(" ")
+
+
+def _text_of(word: str) -> str:
+    return word[1:] if word.startswith("\0") else word if word.startswith("\n") else " " + word
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][: len(values)]]
+
+
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, counts.sum()), counts
+
+
+def _names(size: int, last: str) -> np.ndarray:
+    """For each id its text before another id of the group, then its text as the last one."""
+    return np.array([f"{i}," for i in range(size)] + [f"{i}{last}" for i in range(size)], object)
+
+
 class Aligner:
     """Aligns words, each once as long as it is remembered.
 
-    For each word number: `sizes` holds the numbers of its A tokens, B tokens, groups and links and
-    whether the tokenizers disagree on its bytes; `links` its linked pairs as a * 2**32 + b;
-    `groups` its groups of tokens as text.
+    For each word number, `sizes` holds the numbers of its A tokens, B tokens, groups and links, and
+    whether the tokenizers disagree on its bytes; `groups` its groups of tokens as text. `links` holds
+    the linked pairs of all words, as a * width + b, those of a word up to `ends`.
     """
 
     def __init__(self, byte_tokenizer: str, piece_model: bytes):
-        self.a, self.b = Tokenizer.from_str(byte_tokenizer), PieceModel(piece_model)
-        self.a.encode_special_tokens = True
+        (self.a, self.a_bytes), self.b = _byte_encoding(byte_tokenizer), PieceModel(piece_model)
         if self.b.map or self.b.squeeze or self.b.joins_words or not self.b.prefix:
             raise ValueError("needs a piece model that keeps texts as they are and puts a blank before them")
-        if any(CUT.search(piece.decode(errors="replace").replace(BLANK, " ")) for piece in self.b.pieces):
-            raise ValueError("the piece model joins words with punctuation marks")
-        codes = _byte_of_letter()
-        self.a_bytes = [bytes(map(codes.__getitem__, self.a.id_to_token(i))) if set(self.a.id_to_token(i)) <= codes.keys() else b""
-                        for i in range(self.a.get_vocab_size())]
         self.b_bytes = [piece.replace(BLANK.encode(), b" ") for piece in self.b.pieces]
-        self.forget()
-
-    def forget(self) -> None:
+        if any(_CUT.search(piece.decode(errors="replace")) or b"\n" in piece[1:] for piece in self.b_bytes):
+            raise ValueError("the piece model joins words with punctuation marks")
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, part))) for part in (self.a_bytes, self.b_bytes))
+        self.width = len(self.b_bytes)
+        self.a_names, self.b_names = _names(len(self.a_bytes), "|"), _names(self.width, ";")
         self.number: dict[str, int] = {}
-        self.sizes: list[tuple[int, ...]] = []
-        self.links: list[tuple[int, ...]] = []
+        self.sizes, self.links, self.ends = np.empty((0, 5), np.int32), np.empty(0, np.int64), np.zeros(1, np.int64)
         self.groups: list[str] = []
-        self.held = 0
-
-    def words(self, texts: Iterable[str | None]) -> list[list[int]]:
-        """The numbers of each text's words, all known until the next call."""
+        self.uses, self.held = np.empty(0, np.int32), 0
+
+    def _forget(self, least_uses: int) -> None:
+        """Keeps the words used at least so often since the last time, if they fill at most half of the room."""
+        kept = np.flatnonzero(self.uses >= least_uses)
+        words = list(self.number)
+        words = [words[place] for place in kept]
+        self.held = sum(map(len, words))
+        if self.held > REMEMBERED // 2:
+            return self._forget(4 * least_uses)
+        self.links = self.links_of(kept)[0]
+        self.number, self.sizes = {word: place for place, word in enumerate(words)}, self.sizes[kept]
+        self.ends = np.r_[0, self.sizes[:, 3].cumsum(dtype=np.int64)]
+        self.groups, self.uses = [self.groups[place] for place in kept], np.zeros(len(kept), np.int32)
+
+    def words(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words of all texts, and how many each text has. They hold until the next call."""
         if self.held > REMEMBERED:
-            self.forget()
-        split = [CUT.split(" " + text) if text else [] for text in texts]
-        new = [word for word in dict.fromkeys(chain.from_iterable(split)) if word not in self.number]
+            self._forget(2)
+        split = [_words(text) if text else [] for text in texts]
+        new = [word for word in set(chain.from_iterable(split)) if word not in self.number]
         if new:
             self._learn(new)
-        return [[self.number[word] for word in words] for words in split]
+        counts = np.fromiter(map(len, split), np.int64, len(split))
+        words = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
+        self.uses += np.bincount(words, minlength=len(self.uses)).astype(np.int32)
+        return words, counts
 
     def _learn(self, words: list[str]) -> None:
-        a_ids = [found.ids for found in self.a.encode_batch_fast(words, add_special_tokens=False)]
-        b_ids = self.b.cutter.encode([word.replace(" ", BLANK) for word in words], num_threads=1)
-        for word, a, b in zip(words, a_ids, b_ids):
-            self.number[word] = len(self.sizes)
-            self.held += len(word)
-            data = word.encode()
-            if b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(map(self.b_bytes.__getitem__, b)) != data:
-                self.sizes.append((0, 0, 0, 0, 1))
-                self.links.append(())
-                self.groups.append("")
-                continue
-            links, groups = self.aligned(a, b)
-            self.sizes.append((len(a), len(b), len(groups), len(links), 0))
-            self.links.append(tuple(links))
-            self.groups.append(";".join(groups))
-
-    def aligned(self, a: list[int], b: list[int]) -> tuple[list[int], list[str]]:
-        """The overlapping pairs of two tokenizations of the same bytes, and the groups between common ends."""
-        links, groups, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-        a_end, b_end = len(self.a_bytes[a[0]]), len(self.b_bytes[b[0]])
-        while True:
-            links.append(a[i] << 32 | b[j])
-            step_a, step_b = a_end <= b_end, b_end <= a_end
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-                first_i, first_j = i, j
-                if i == len(a):
-                    return links, groups
-            if step_a:
-                a_end += len(self.a_bytes[a[i]])
-            if step_b:
-                b_end += len(self.b_bytes[b[j]])
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        self.held += sum(map(len, words))
+        texts = list(map(_text_of, words))
+        a = list(map(self.a.encode_ordinary, texts))
+        b = self.b.cutter.encode([text.replace(" ", BLANK) for text in texts], num_threads=1)
+        odd = np.zeros(len(words), np.int64)
+        if not self._covered(texts, a, b):
+            for place, text in enumerate(texts):
+                if not self._covered([text], a[place : place + 1], b[place : place + 1]):
+                    odd[place], a[place], b[place] = 1, [], []
+        sizes, links, groups = self._aligned(a, b)
+        self.sizes = np.concatenate([self.sizes, np.column_stack([sizes, odd]).astype(np.int32)])
+        self.links = np.concatenate([self.links, links])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + sizes[:, 3].cumsum()])
+        self.groups += groups
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int32)])
+
+    def _covered(self, texts: list[str], *lists: list[list[int]]) -> bool:
+        """Whether the tokens of both tokenizers hold the bytes of the texts, one text after another."""
+        data, sizes = "".join(texts).encode(), [len(text.encode()) for text in texts]
+        for ids, table, lengths in zip(lists, (self.a_bytes, self.b_bytes), (self.a_sizes, self.b_sizes)):
+            flat, counts = _flat(ids)
+            if b"".join(map(table.__getitem__, flat.tolist())) != data:
+                return False
+            if (np.diff(np.r_[0, lengths[flat].cumsum()][counts.cumsum()], prepend=0) != sizes).any():
+                return False
+        return True
+
+    def _aligned(self, a_lists: list[list[int]], b_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """Between two neighbouring ends of tokens lies one pair of tokens that share bytes."""
+        (a, a_count), (b, b_count) = _flat(a_lists), _flat(b_lists)
+        a_end, b_end = self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum()
+        ends = _distinct(np.r_[a_end, b_end])
+        in_a, in_b = np.searchsorted(a_end, ends), np.searchsorted(b_end, ends)
+        common = ends[(a_end[in_a] == ends) & (b_end[in_b] == ends)]
+        word_end = np.r_[0, a_end][a_count.cumsum()]
+        per_word = lambda places: np.diff(np.searchsorted(places, word_end, side="right"), prepend=0)
+        a_group, b_group = np.searchsorted(common, a_end), np.searchsorted(common, b_end)
+        order = np.argsort(np.r_[2 * a_group, 2 * b_group + 1], kind="stable")
+        names = np.r_[self.a_names[a + len(self.a_bytes) * (a_end == common[a_group])],
+                      self.b_names[b + self.width * (b_end == common[b_group])]][order].tolist()
+        last = (a_count + b_count).cumsum().tolist()
+        return (np.column_stack([a_count, b_count, per_word(common), per_word(ends)]), a[in_a] * self.width + b[in_b],
+                ["".join(names[start:end]) for start, end in zip([0] + last, last)])
+
+    def links_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The links of the given words in order, and the place of the word that each belongs to."""
+        counts = self.sizes[words, 3].astype(np.int64)
+        word = np.repeat(np.arange(len(words)), counts)
+        return self.links[np.arange(len(word)) + (self.ends[words] - counts.cumsum() + counts)[word]], word
 
 
 @cache
@@ -144,8 +218,8 @@ def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, ...]]:
 class PairTable:
     """Document counts of pairs, looked up by perfect hash, and the highest count of each A token."""
 
-    def __init__(self, keys: np.ndarray):
-        self.hash = PerfectHash(keys)
+    def __init__(self, keys: np.ndarray, width: int):
+        self.hash, self.width = PerfectHash(keys), width
         self.keys = np.empty(len(keys), np.int64)
         self.keys[self.hash.numbers(keys)] = keys
 
@@ -155,7 +229,7 @@ class PairTable:
         return np.where(self.keys[numbers] == keys, numbers, -1) if len(self.keys) else np.full(len(keys), -1)
 
     def fill(self, counts: np.ndarray) -> None:
-        self.counts, tokens = np.append(counts, 0), self.keys >> 32
+        self.counts, tokens = np.append(counts, 0), self.keys // self.width
         self.best = np.zeros(int(tokens.max(initial=0)) + 1, np.int64)
         np.maximum.at(self.best, tokens, counts)
 
@@ -163,7 +237,12 @@ class PairTable:
         """For each pair, whether its count is its A token's highest, and the count; 0 and 0 for unknown pairs."""
         numbers = self.numbers(keys)
         counts = self.counts[numbers]
-        return np.stack([(numbers >= 0) & (counts == self.best[np.minimum(keys >> 32, len(self.best) - 1)]), counts], axis=1)
+        return np.column_stack([(numbers >= 0) & (counts == self.best[np.minimum(keys // self.width, len(self.best) - 1)]), counts])
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, place = np.unique(np.concatenate([part[0] for part in parts]), return_inverse=True)
+    return keys, np.bincount(place, np.concatenate([part[1] for part in parts]), len(keys)).astype(np.int64)
 
 
 def _counted(docs: DataFrame, tools: tuple[str, bytes]) -> DataFrame:
@@ -171,19 +250,22 @@ def _counted(docs: DataFrame, tools: tuple[str, bytes]) -> DataFrame:
     fields = StructType.fromDDL("pair bigint, docs bigint")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, counts = _aligner(*tools), Counter()
-
-        def counted() -> Iterator[tuple[int, int]]:
-            for (texts,) in _portions(batches):
-                for words in aligner.words(texts):
-                    if not any(aligner.sizes[word][4] for word in set(words)):
-                        counts.update(set().union(*[aligner.links[word] for word in set(words)]))
-                if len(counts) >= COUNTED:
-                    yield from counts.items()
-                    counts.clear()
-            yield from counts.items()
-
-        return batches_of(counted(), fields)
+        aligner, parts = _aligner(*tools), []
+        pairs = len(aligner.a_bytes) * aligner.width
+        for (texts,) in _portions(batches):
+            words, counts = aligner.words(texts)
+            doc = np.repeat(np.arange(len(texts)), counts)
+            whole = np.bincount(doc, aligner.sizes[words, 4], len(texts)) == 0
+            held = _distinct(doc[whole[doc]] * len(aligner.sizes) + words[whole[doc]])
+            links, word = aligner.links_of(held % len(aligner.sizes))
+            found = _distinct((held // len(aligner.sizes))[word] * pairs + links) % pairs
+            parts.append((found, np.ones(len(found))))
+            if sum(len(part[0]) for part in parts) > 4 * COUNTED:
+                parts = [_merged(parts)]
+                if len(parts[0][0]) > COUNTED:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, parts.pop())), names=fields.names)
+        if parts:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, _merged(parts))), names=fields.names)
 
     return saved(docs.select("text").mapInArrow(run, fields), "counted-pairs")
 
@@ -220,14 +302,14 @@ def _summed(counted: DataFrame, table: PairTable) -> np.ndarray:
     return total
 
 
-def _tables(counted: DataFrame, max_pairs: int) -> Iterator[PairTable]:
+def _tables(counted: DataFrame, width: int, max_pairs: int) -> Iterator[PairTable]:
     """All pairs, in as many tables as the bound demands; pairs of one A token share a table."""
     pairs = saved(counted.select("pair").distinct(), "pairs")
     tables = max(1, -(-pairs.count() // max_pairs))
-    share = F.shiftright("pair", 32) % tables
+    share = F.floor(F.col("pair") / width) % tables
     for number in range(tables):
         own = pairs.where(share == number).toArrow().column("pair").to_numpy()
-        table = PairTable(own)
+        table = PairTable(own, width)
         table.fill(_summed(counted.where(share == number), table))
         yield table
 
@@ -242,18 +324,19 @@ def _looked_up(docs: DataFrame, tools: tuple[str, bytes], table: PairTable, key:
 
         def rows() -> Iterator[tuple]:
             for keys, texts in _portions(batches):
-                texts = aligner.words(texts)
-                used, place = np.unique(np.fromiter(chain.from_iterable(texts), np.int64), return_inverse=True)
-                sizes = np.array([aligner.sizes[word] for word in used], np.int64).reshape(-1, 5)
-                links = np.fromiter(chain.from_iterable(aligner.links[word] for word in used), np.int64)
-                sums = np.zeros((len(used), 2), np.int64)
-                np.add.at(sums, np.repeat(np.arange(len(used)), sizes[:, 3]), shared.value.scores(links))
-                totals = np.zeros((len(place) + 1, 7), np.int64)
-                np.cumsum(np.concatenate([sizes, sums], axis=1)[place], axis=0, out=totals[1:])
-                ends = np.cumsum([0, *map(len, texts)])
-                for name, words, (*four, odd, best, count) in zip(keys, texts, (totals[ends[1:]] - totals[ends[:-1]]).tolist()):
-                    groups = "" if odd else ";".join([aligner.groups[word] for word in words])
-                    yield (name, *([0] * 6 if odd else (*four, best, count)), groups and hashlib.sha256(groups.encode()).hexdigest())
+                words, counts = aligner.words(texts)
+                used, place = np.unique(words, return_inverse=True)
+                links, word = aligner.links_of(used)
+                scores = [np.bincount(word, column, len(used)).astype(np.int64) for column in shared.value.scores(links).T]
+                totals = np.zeros((len(words) + 1, 7), np.int64)
+                np.cumsum(np.column_stack([aligner.sizes[used], *scores])[place], axis=0, out=totals[1:])
+                ends = np.r_[0, counts.cumsum()]
+                groups = list(map(aligner.groups.__getitem__, words.tolist()))
+                for name, start, end, (*four, odd, best, count) in zip(keys, ends.tolist(), ends[1:].tolist(), (totals[ends[1:]] - totals[ends[:-1]]).tolist()):
+                    if odd or start == end:
+                        yield name, *[0] * 6, ""
+                    else:
+                        yield name, *four, best, count, hashlib.sha256("".join(groups[start:end])[:-1].encode()).hexdigest()
 
         return batches_of(rows(), fields)
 
@@ -277,7 +360,8 @@ def aligned_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str, key:
     """
     tools = Path(byte_tokenizer).read_text(), Path(piece_model).read_bytes()
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    tables = list(_tables(_counted(docs, tools), max_pairs))
+    width = len(_aligner(*tools).b_bytes)
+    tables = list(_tables(_counted(docs, tools), width, max_pairs))
     if len(tables) == 1:
         return _looked_up(docs, tools, tables[0], "key").withColumnRenamed("key", key)
     rows = saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
