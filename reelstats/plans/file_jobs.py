@@ -81,7 +81,7 @@ def title_word_count_sql_job(spark: SparkSession, input_path: str, output_path:
 
 def _movie_inputs(spark: SparkSession, ratings_path: str, users_path: str, movies_path: str,
                   input_format: str, encoding: str):
-    rated = parse.parsed_ratings(read_lines_landed(spark, ratings_path, input_format, encoding))
+    rated = parse.parsed_ratings(read_lines(spark, ratings_path, input_format, encoding, numbered=False))
     users = parse.user_profiles(read_lines(spark, users_path, input_format, encoding))
     movies = _catalogue(spark, movies_path, input_format, encoding)
     return rated, users, movies
@@ -139,14 +139,15 @@ def favourite_genres_job(spark: SparkSession, ratings_path: str, users_path: str
     return genres.favourite_genres_by_gender(rated, users, movies)
 
 
-def _parsed_split(spark: SparkSession, ratings_path: str, input_format: str, encoding: str):
-    """Training and test rows of the valid rating lines.
+def _parsed_split(spark: SparkSession, ratings_path: str, input_format: str, encoding: str,
+                  numbered: bool = False):
+    """Training and test rows of the valid rating lines, those of text files with numbers only if asked.
 
     Parsing takes a shuffle (earliest copy per path) and the models read the
     rows several times, so the split is materialised once in the checkpoint
     folder and every model reads that.
     """
-    rated = parse.parsed_ratings(read_lines_landed(spark, ratings_path, input_format, encoding))
+    rated = parse.parsed_ratings(read_lines(spark, ratings_path, input_format, encoding, numbered))
     split = materialize(prediction.split_sides(rated))
     return prediction.train_rows(split), prediction.test_rows(split)
 
@@ -163,7 +164,7 @@ def rating_prediction_job(spark: SparkSession, ratings_path: str,
                           input_format: str = "text", encoding: str = "UTF-8") -> DataFrame:
     """Predict every test rating from training ratings with the damped bias model:
     ``path, line_no, user_id, movie_id, rating, prediction``."""
-    train, test = _parsed_split(spark, ratings_path, input_format, encoding)
+    train, test = _parsed_split(spark, ratings_path, input_format, encoding, numbered=True)
     predicted = prediction.bias_model(train)(test)
     return predicted.select("path", "line_no", "user_id", "movie_id", "rating", "prediction")
 
@@ -179,7 +180,7 @@ def requested_predictions_job(spark: SparkSession, ratings_path: str, requests_p
     """
     _require_new(spark, output_path)
     rated = materialize(parse.parsed_ratings(
-        read_lines_landed(spark, ratings_path, input_format, encoding)))
+        read_lines(spark, ratings_path, input_format, encoding, numbered=False)))
     requests = spark.read.schema("user_id int, movie_id int").option("mode", "FAILFAST").csv(requests_path)
     prediction.bias_model(rated)(requests).write.mode("errorifexists").parquet(output_path)
 
