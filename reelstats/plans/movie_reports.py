@@ -171,3 +171,7 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_ops.current_ratings(tables.ratings(spark, data_dir))
+
+
+def duplicate_movie_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movie_ops.duplicate_entries(tables.movies(spark, data_dir))

@@ -294,3 +294,11 @@ SELECT user_id, movie_id, rating, ts FROM (
   FROM ratings WHERE rating BETWEEN 1 AND 5)
 WHERE r = 1
 """
+
+DUPLICATE_MOVIE_ENTRIES_SQL = f"""
+WITH keyed AS (
+    SELECT movie_id, year, trim(regexp_replace(nfc_normalize(lower(title)), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'), ' ') AS key
+    FROM ({CLEAN_MOVIE_TITLES_SQL}))
+SELECT movie_id, CASE WHEN key = '' THEN movie_id ELSE min(movie_id) OVER (PARTITION BY key, year) END AS main_id
+FROM keyed
+"""
