@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 
+def _alike(doc: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The lines of documents with up to twice as many lines as each other, and their documents'
+    numbers among these, so that tables of them are at least half full."""
+    lengths = np.bincount(doc)
+    sizes = np.frexp(lengths)[1]
+    for size in np.unique(sizes):
+        lines = np.flatnonzero(sizes[doc] == size)
+        yield lines, (np.cumsum(sizes == size) - 1)[doc[lines]]
+
+
 def _padded(doc: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Values of lines as (document, position, ...), and each line's document and position."""
     lengths = np.bincount(doc)
@@ -26,6 +37,13 @@ class LineCrf:
     def marginals(self, features: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Forward-backward: the probability of each line's labels, and the expected number of
         each change of labels. `doc` numbers the documents from 0 without gaps."""
+        both, changes = np.zeros((len(doc), 2)), np.zeros((2, 2))
+        for lines, own in _alike(doc):
+            both[lines], seen = self._marginals(features[lines], own)
+            changes += seen
+        return both, changes
+
+    def _marginals(self, features: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         scores, position, lengths = _padded(doc, features @ self.weights)
         docs, steps = scores.shape[:2]
         forward, backward = np.zeros_like(scores), np.zeros_like(scores)
@@ -44,6 +62,12 @@ class LineCrf:
 
     def best_labels(self, features: np.ndarray, doc: np.ndarray) -> np.ndarray:
         """Viterbi: the most probable sequence of labels of each document."""
+        labels = np.zeros(len(doc), np.int8)
+        for lines, own in _alike(doc):
+            labels[lines] = self._best_labels(features[lines], own)
+        return labels
+
+    def _best_labels(self, features: np.ndarray, doc: np.ndarray) -> np.ndarray:
         scores, position, lengths = _padded(doc, features @ self.weights)
         docs, steps = scores.shape[:2]
         best, origin = scores[:, 0].copy(), np.zeros(scores.shape, np.int8)

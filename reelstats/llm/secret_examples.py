@@ -48,6 +48,9 @@ CONTEXTS = (
     ("src/api.py", "password: ", " and", "plain", 0),
     ("src/api.py", "token = ", "", "plain", 0),
     ("web/10", 'secret: "', '"', "plain", 0),
+    ("deploy/key.pem", "", "", "block", 1),
+    ("web/13", "and then ", " was sent", "block", 1),
+    ("docs/readme", "a key begins with ", "", "no key", 0),
 )
 
 
@@ -75,6 +78,8 @@ def labelled_findings(spark: SparkSession, each: int = 25) -> DataFrame:
         "words": F.concat(words, (F.col("id") + 1990).cast("string")),
         "sample": F.concat(F.element_at(F.array(*map(F.lit, ("your-token-here-", "example_key_for_test_", "xxxxxxxxxxxxxxxxxxxx", "dummy-password-value-"))), (F.col("id") % 4 + 1).cast("int")), (F.col("id") % 1000).cast("string")),
         "uuid": F.regexp_replace(F.substring(hexes, 1, 32), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
+        "block": F.concat(F.lit("-----BEGIN RSA PRIVATE KEY-----\n"), F.repeat(F.concat(mixed, F.lit("\n")), 6), F.lit("-----END RSA PRIVATE KEY-----")),
+        "no key": one_of("-----BEGIN PRIVATE KEY-----", "-----BEGIN RSA PRIVATE KEY-----\n...\n-----END RSA PRIVATE KEY-----"),
         "repeated": F.repeat(F.substring(hexes, 1, 3), 10),
     }
     contexts = spark.createDataFrame(list(CONTEXTS), "path string, before string, after string, form string, label int").coalesce(1)

@@ -23,15 +23,17 @@ SECRET_WORDS = "token|secret|passw|passphrase|api.?key|access.?key|private.?key|
 _ASSIGNED = (r"(?<=[=:\s\"'])(?<=[=:]>?\s{0,3}(?:(?i:bearer|basic)\s)?[\"']?)"
              rf"(?<=(?i:{SECRET_WORDS})[\w.-]{{0,20}}[\"'\]]{{0,2}}\s{{0,3}}:?[=:]>?\s{{0,3}}(?:(?i:bearer|basic)\s)?[\"']?)")
 #: A value between quotes, or one up to the next blank without the punctuation behind it.
-_VALUE = (r"(?:(?<=\")[^\"\r\n]{4,4096}(?=\")|(?<=')[^'\r\n]{4,4096}(?=')"
-          r"|[^\s\"'<>]{3,4096}[^\s\"'<>,;.)\]}])")
-#: At least 4 characters assigned to a secret's name, or 20 that tokens and keys consist of.
-CANDIDATE = (rf"{_ASSIGNED}{_VALUE}"
+_VALUE = (r"(?:(?<=\")[^\"\r\n]{4,}(?=\")|(?<=')[^'\r\n]{4,}(?=')"
+          r"|[^\s\"'<>]{3,}[^\s\"'<>,;.)\]}])")
+#: All lines of a private key in text form.
+KEY_BLOCK = r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----[^-]*(?:-----END [A-Z0-9 ]*PRIVATE KEY-----)?"
+#: A block, at least 4 characters assigned to a secret's name, or 20 that tokens and keys consist of.
+CANDIDATE = (rf"{KEY_BLOCK}|{_ASSIGNED}{_VALUE}"
              r"|(?<![A-Za-z0-9+/_-])(?=[+/_-]{0,4096}[A-Za-z0-9])[A-Za-z0-9+/_-]{20,}")
 MASK = "[SECRET]"
 CONTEXT = 60
 FEATURES = ("length", "digits", "upper", "changes", "kinds", "dictionary", "odd_pairs", "marks", "hexadecimal",
-            "path_harmless", "secret_word", "harmless_word", "assigned")
+            "path_harmless", "secret_word", "harmless_word", "assigned", "key_block")
 #: Words that name harmless strings, other common parts of names, and pairs of letters that words rarely hold.
 HARMLESS_WORDS = "commit|sha-?[0-9]|md5|checksum|digest|integrity|uuid|guid|revision|base64|https?:|order|number"
 DICTIONARY = ("example|sample|dummy|test|your|here|token|key|password|value|secret|report|index|main|chapter|part|"
@@ -58,7 +60,8 @@ def _with_features(found: DataFrame) -> DataFrame:
         "path_harmless": F.coalesce(F.lower("path").rlike(HARMLESS_PATHS).cast("double"), F.lit(0.0)),
         "secret_word": F.substring(last, -24, 24).rlike(SECRET_WORDS).cast("double"),
         "harmless_word": F.substring(last, -24, 24).rlike(HARMLESS_WORDS).cast("double"),
-        "assigned": last.rlike("[=:]\\s*[\"']?$").cast("double")})
+        "assigned": last.rlike("[=:]\\s*[\"']?$").cast("double"),
+        "key_block": value.startswith("-----BEGIN ").cast("double")})
 
 
 def fit_secret_filter(findings: DataFrame, trees: int = 30, depth: int = 6) -> PipelineModel:

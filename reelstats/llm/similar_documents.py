@@ -25,6 +25,7 @@ from reelstats.llm.tables import few_or_many, saved, without
 from reelstats.llm.wordhash import mixed, shingle_set, word_hashes
 
 SKETCH_ROWS, SKETCH_BITS, CHUNK = 3, 20, 1 << 16
+PORTION = 1 << 20
 #: Cost of verifying one pair, in units of reading one posting.
 VERIFY_COST = 50
 #: Shared shingles required beyond the first one, if the document is large enough.
@@ -47,6 +48,14 @@ def _nodes(sets: list[np.ndarray]) -> pd.arrays.IntegerArray:
     return pd.arrays.IntegerArray(np.array([_node(x) for x in sets], np.int64), np.array([len(x) == 0 for x in sets], bool))
 
 
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in parts of about PORTION characters of text, or one longer text."""
+    for batch in batches:
+        part = (batch["text"].str.len().fillna(0).cumsum() // PORTION).to_numpy()
+        for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(part)) + 1):
+            yield batch.iloc[rows]
+
+
 def _sets(texts: pd.Series, words: int) -> Iterator[np.ndarray]:
     return (shingle_set(word_hashes(text, True), words) for text in texts)
 
@@ -56,7 +65,7 @@ def _describe(words: int):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((SKETCH_ROWS, 1 << SKETCH_BITS), np.int64)
-        for batch in batches:
+        for batch in _portions(batches):
             sets = list(_sets(batch["text"], words))
             every = np.concatenate([*sets, np.empty(0, np.uint64)])
             for row in range(SKETCH_ROWS):
@@ -120,7 +129,7 @@ def _extra_matches(classes: np.ndarray, least_overlap: int) -> int:
 
 def _postings(words: int, percent: int, classes: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _portions(batches):
             parts = []
             for shingles in _sets(batch["text"], words):
                 if not len(shingles):
@@ -143,7 +152,7 @@ def _postings(words: int, percent: int, classes: np.ndarray):
 
 def _set_rows(words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _portions(batches):
             sets = list(_sets(batch["text"], words))
             yield pd.DataFrame({"node": _nodes(sets),
                                 "shingles": [x.view(np.int64) for x in sets]})

@@ -46,10 +46,11 @@ class WordTokenIds(_Remembered):
     IRREGULAR = "[\x1c-\x1f]"  # white space for str.split, but not for tokenizers
 
     def __missing__(self, word: str) -> bytes:
-        # Letters and the marks behind them never share a token, and case is ignored.
+        # Letters and the marks behind them never share a token, and case is ignored. A letter whose
+        # lower case ends in an accent, such as the dotted capital I, may share one with the marks.
         letters = word.rstrip(".,;:!?")
         plain = letters.lower() if letters.isascii() else letters
-        if plain != word and letters.isalpha():
+        if plain != word and letters.isalpha() and letters.lower()[-1].isalpha():
             marks = word[len(letters) :]
             return self.remember(word, self[plain] + (self[marks] if marks else b""))
         return self.remember(word, np.array(self.ids(word), "<u4").tobytes())
