@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from reelstats.functions.text import words
 from reelstats.operators import rankings
 from reelstats.operators.movies import clean_titles
+from reelstats.operators.sessions import PARTS, merged_sessions, session_parts
 from reelstats.operators.users import gendered_users
 from reelstats.operators.ratings import RATING_COLUMNS, utc_date, valid_ratings
 from reelstats.plans import maintenance
@@ -273,3 +274,26 @@ def dedup_ratings_result(spark: SparkSession, state_dir: str) -> DataFrame:
         return spark.createDataFrame([], tables.RATINGS_SCHEMA)
     return spark.read.schema(tables.RATINGS_SCHEMA).parquet(
         *(versioned.version_path(output, v) for v in done))
+
+
+# --- Sessions ------------------------------------------------------------------------
+
+def stream_rating_sessions(spark: SparkSession, landing: str, state_dir: str, gap: int = 86_400,
+                           max_files_per_trigger: int | None = None) -> None:
+    """Group each user's events into sessions without a pause of more than ``gap`` seconds.
+
+    Every micro-batch adds parts of sessions to a changelog, under its batch id, so that a
+    replayed batch counts once. Parts of all batches are merged when sessions are read and every
+    few batches, so no event is ever too late.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        parts = merged_sessions(session_parts(batch, gap), gap)
+        versioned.write_changes(parts, f"{state_dir}/sessions", batch_id, PARTS, lambda rows: merged_sessions(rows.drop("v"), gap))
+    run_until_caught_up(_ratings(spark, landing, max_files_per_trigger), f"{state_dir}/checkpoint", "append", add)
+
+
+def rating_sessions_result(spark: SparkSession, state_dir: str, gap: int = 86_400) -> DataFrame:
+    """``user_id, start_ts, end_ts, n, n_movies`` of every session so far."""
+    parts = versioned.read_changes(spark, f"{state_dir}/sessions", PARTS).drop("v")
+    return merged_sessions(parts, gap).select(
+        "user_id", "start_ts", "end_ts", "n", F.size("movies").cast("bigint").alias("n_movies"))
