@@ -34,9 +34,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that hold a benchmark item. They are told apart by their texts, so
     that those without an id are left out too."""
-    keyed = docs.withColumn("text_sha256", F.sha2("text", 256))
-    found = find_benchmark_passages(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="text_sha256")
-    return without(keyed, found.select("text_sha256"), "text_sha256").drop("text_sha256")
+    digest = "text_sha256"
+    while digest in docs.columns:
+        digest += "_"
+    keyed = docs.withColumn(digest, F.sha2("text", 256))
+    found = find_benchmark_passages(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key=digest)
+    return without(keyed, found.select(digest), digest).drop(digest)
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
