@@ -1,20 +1,29 @@
 """Finds benchmark passages in documents, also edited ones.
 
-The search is exact: it finds every passage within the allowed number of edits. An item is cut
-into pieces. As the edits are shared out among the pieces, at least one has no more than its
-share. Wherever enough of a piece's short character runs occur close together, its edit
-distance is computed, and where it is within its share, that of the whole item.
+Random walks over item-sized windows of the texts are looked up among those over the items (see
+`random_walks`). Where they agree, the edit distance of a piece of the item is computed, and
+where that is small, that of the whole item. So every reported passage is within the allowed
+number of edits, while one with very many edits may be missed.
+
+Items too short for such walks are searched exactly. An item is cut into pieces. As the edits
+are shared out among the pieces, at least one has no more than its share. Wherever enough of a
+piece's short character runs occur close together, its edit distance is computed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import zip_longest
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.llm.random_walks import SLICE as WALKS
+from reelstats.llm.random_walks import WalkTable
+
 BLANK, END = 32, 0
 #: Bytes of a piece, at most 64, and of the runs that are counted.
 PIECE, RUN = 64, 4
@@ -23,8 +32,12 @@ TABLE_BITS = 14
 BLOCK, STRIP_BLOCKS = 8, 32
 #: Bytes of text searched at a time, and strips compared at a time.
 SLICE, BATCH_STRIPS = 1 << 16, 1 << 12
-#: Bytes of the items compared in one pass over the documents.
-PASS_BYTES = 150_000
+#: Bytes of the short and of the other items compared in one pass over the documents.
+SHORT_PASS_BYTES, PASS_BYTES = 150_000, 2_000_000
+#: Items of fewer bytes are short.
+SHORT = 64
+#: Edits that a piece found by a walk may have beyond its share.
+SPARE = 4
 _CODES = np.arange(256)
 _KEPT = np.where((_CODES >= 97) & (_CODES <= 122) | (_CODES >= 48) & (_CODES <= 57) | (_CODES >= 128), _CODES, BLANK).astype(np.uint8)
 
@@ -66,7 +79,9 @@ def _runs(data: np.ndarray) -> np.ndarray:
 
 
 class Items:
-    """Benchmark items, ready to be looked for."""
+    """Benchmark items, ready to be looked for exactly."""
+
+    slice = SLICE
 
     def __init__(self, strings: list[bytes], least_similarity: float):
         self.strings = strings
@@ -81,15 +96,19 @@ class Items:
         self.share = self.slack[self.item] * self.length // size
         self.width = int((self.length + self.share).max(initial=1))
         self.least_runs = np.maximum(0, self.length - RUN + 1 - RUN * self.share).astype(np.uint8)
-        self.held = np.zeros((1 << TABLE_BITS, len(self.item)), np.uint8)
         #: For each piece and byte, where the byte stands in the piece; the last one is bit 63.
         self.masks = np.zeros((len(self.item), 256), np.uint64)
         self.unused = np.array([(1 << 64 - int(x)) - 1 for x in self.length], np.uint64)
         for number, (item, offset, length) in enumerate(zip(self.item, self.offset, self.length)):
             piece = np.frombuffer(strings[item], np.uint8)[offset : offset + length]
-            self.held[_runs(piece), number] = 1
             np.bitwise_or.at(self.masks[number], piece, np.uint64(1) << np.arange(64 - length, 64).astype(np.uint64))
         self.masks |= self.unused[:, None]
+        self._prepare()
+
+    def _prepare(self) -> None:
+        self.held = np.zeros((1 << TABLE_BITS, len(self.item)), np.uint8)
+        for number, (item, offset, length) in enumerate(zip(self.item, self.offset, self.length)):
+            self.held[_runs(np.frombuffer(self.strings[item], np.uint8)[offset : offset + length]), number] = 1
 
     def _strips(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pieces, and the first and last block in which a passage like them may start."""
@@ -106,15 +125,15 @@ class Items:
         first = np.flatnonzero(np.r_[True, new][: len(piece)])
         return piece[first], block[first], block[np.r_[first[1:], len(piece)][: len(first)] - 1]
 
-    def _within_share(self, data: np.ndarray, piece: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-        """Whether each strip of `data`, longest first, holds its piece with no more edits than
-        its share (bit-parallel, see `edit_distance_within`)."""
+    def _within_share(self, data: np.ndarray, piece: np.ndarray, start: np.ndarray, length: np.ndarray, spare: int = 0) -> np.ndarray:
+        """Whether each strip of `data`, longest first, holds its piece with at most `spare` edits
+        beyond its share (bit-parallel, see `edit_distance_within`)."""
         plus, minus = ~self.unused[piece], np.zeros(len(piece), np.uint64)
-        left = self.share[piece] - self.length[piece]
+        left = self.share[piece] + spare - self.length[piece]
         most, row, masks, top = left.copy(), piece * 256, self.masks.ravel(), np.uint64(63)
         active = np.searchsorted(-length, -np.arange(length[0]), side="left")
         for step, count in enumerate(active):
-            p, m, spare = plus[:count], minus[:count], left[:count]
+            p, m, rest = plus[:count], minus[:count], left[:count]
             match = masks[row[:count] + data[start[:count] + step]]
             carried = match & p
             carried += p
@@ -125,9 +144,9 @@ class Items:
             carried |= p
             up = np.invert(carried, out=carried)
             up |= m
-            spare -= (up >> top).view(np.int64)
-            spare += (down >> top).view(np.int64)
-            np.maximum(most[:count], spare, out=most[:count])
+            rest -= (up >> top).view(np.int64)
+            rest += (down >> top).view(np.int64)
+            np.maximum(most[:count], rest, out=most[:count])
             up <<= np.uint64(1)
             down <<= np.uint64(1)
             np.bitwise_and(up, match, out=m)
@@ -156,7 +175,7 @@ class Items:
         for text in texts:
             waiting.append(text)
             size += len(text) + 1
-            if size >= SLICE:
+            if size >= self.slice:
                 yield from self._found(waiting, first)
                 waiting, first, size = [], first + len(waiting), 0
         if waiting:
@@ -185,6 +204,31 @@ class Items:
                 yield number + text, item, distance
 
 
+class WalkedItems(Items):
+    """Benchmark items of SHORT bytes or more, looked for by random walks."""
+
+    slice = WALKS
+
+    def _prepare(self) -> None:
+        self.first_piece = np.searchsorted(self.item, np.arange(len(self.strings)))
+        self.pieces = np.bincount(self.item, minlength=len(self.strings))
+        self.table = WalkTable(self.strings)
+
+    def _places(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        padded = np.r_[data, np.full(2 * PIECE + 2 * SPARE, END, np.uint8)]
+        item, place, at = self.table.look_up(data)
+        piece = self.first_piece[item] + np.minimum(place * self.pieces[item] // self.size[item], self.pieces[item] - 1)
+        shift, piece = np.divmod(np.unique((at - place) * len(self.item) + piece), len(self.item))
+        edits = self.share[piece] + SPARE
+        start = np.maximum(0, shift + self.offset[piece] - edits)
+        length = np.maximum(1, np.minimum(shift + self.offset[piece] + self.length[piece] + edits, len(padded)) - start)
+        order = np.argsort(-length, kind="stable")
+        for begin in range(0, len(order), BATCH_STRIPS):
+            some = order[begin : begin + BATCH_STRIPS]
+            for one in some[self._within_share(padded, piece[some], start[some], length[some], SPARE)]:
+                yield int(piece[one]), int(start[one]), int(start[one] + length[one])
+
+
 def _letters(text: str) -> np.ndarray:
     return _plain(text.lower().encode("utf-8", "surrogatepass"))
 
@@ -193,7 +237,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_similar
                             key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each document and item it holds: `key, item_id, distance, similarity`.
 
-    Case, punctuation and white space do not count; edits are counted in bytes of UTF-8, and the
+    Unedited copies of items are all found. Of copies with random edits in up to 15 % of their
+    bytes, or one in every second word, at least nine of ten are; items under SHORT bytes are
+    searched exactly. Case, punctuation and white space do not count; edits are counted in bytes of UTF-8, and the
     similarity is 1 - edits / length of the item. An item may also stand inside a longer word, so
     that texts without blanks are searched like others; items of a few letters are found in most
     documents. `benchmark` (`item_id, text`) is the query set: every task holds PASS_BYTES of it
@@ -206,25 +252,30 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_similar
     schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, item_id bigint, distance int, similarity double"
     given = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
 
-    def compared(part: list[tuple[int, bytes]]) -> DataFrame:
+    def compared(parts: list[tuple[type[Items], list[tuple[int, bytes]]]]) -> DataFrame:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            looked_for = Items([string for _, string in part], least_similarity)
+            searches = [(part, kind([string for _, string in part], least_similarity)) for kind, part in parts]
             for batch in batches:
-                found = [(batch["key"].iloc[row], part[i][0], distance, 1 - distance / len(part[i][1]))
+                found = [(batch["key"].iloc[row], part[i][0], distance, 1 - distance / len(part[i][1])) for part, looked_for in searches
                          for row, i, distance in looked_for.search(map(_letters, batch["text"]))]
                 yield pd.DataFrame(found, columns=[key, "item_id", "distance", "similarity"])
 
         return given.mapInPandas(run, schema)
 
+    short = [(Items, part) for part in _parts([item for item in items if len(item[1]) < SHORT], SHORT_PASS_BYTES)]
+    other = [(WalkedItems, part) for part in _parts([item for item in items if len(item[1]) >= SHORT], PASS_BYTES)]
+    passes = [compared([part for part in parts if part]) for parts in zip_longest(short, other)]
+    return reduce(DataFrame.union, passes) if passes else docs.sparkSession.createDataFrame([], schema)
+
+
+def _parts(items: list[tuple[int, bytes]], most: int) -> list[list[tuple[int, bytes]]]:
+    """The items in order, in lists of at most so many bytes or one longer item."""
     parts: list[list[tuple[int, bytes]]] = []
-    size = PASS_BYTES
+    size = most
     for item in items:
-        if size + len(item[1]) > PASS_BYTES:
+        if size + len(item[1]) > most:
             parts.append([])
             size = 0
         parts[-1].append(item)
         size += len(item[1])
-    result = compared(parts[0]) if parts else docs.sparkSession.createDataFrame([], schema)
-    for part in parts[1:]:
-        result = result.union(compared(part))
-    return result
+    return parts
