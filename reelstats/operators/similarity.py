@@ -1,15 +1,18 @@
 """Movies that are rated alike by the people who know both.
 
 All pairs of movies with common raters count, also those of people who rated very many. The
-catalogue is cut into tiles of TILE movies. A task takes one pair of tiles and some of the
-users, and adds up the sums that a correlation needs in arrays with one entry for each pair of
-movies, so that pairs of ratings never leave the task: only sums are shuffled. Each rating is
-sent to as many tasks as there are tiles.
+catalogue is cut into tiles of TILE movies and the users into parts. The ratings of a tile by a
+part of the users are packed into one row of arrays, which is sent to as many tasks as there are
+tiles. A task takes one pair of tiles and adds up the sums that a correlation needs, part by part,
+in arrays with one entry for each pair of movies. So pairs of ratings never leave the task, and its
+memory hardly grows with the ratings.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,37 +25,68 @@ from reelstats.operators.rankings import top_k_per_group
 from reelstats.session import scratch_path
 
 TILE = 2048
-#: Ratings that a task takes about, and pairs of ratings that it expands at a time.
-TASK_RATINGS, CHUNK = 4_000_000, 1 << 22
+#: Ratings that a task takes about, that are packed into one row about, and pairs of ratings that
+#: a task expands at a time.
+TASK_RATINGS, PART_RATINGS, CHUNK = 64_000_000, 250_000, 1 << 21
+#: Pairs of movies that a task returns at a time.
+BATCH = 1 << 16
 SUMS = ("n", "x", "y", "xx", "yy", "xy")
+PACKED = {"users": np.int64, "counts": np.int32, "movies": np.int16, "stars": np.int16}
+#: Stands for a missing user.
+NOBODY = -(2**63)
 
 
-def pair_sums(user: np.ndarray, movie: np.ndarray, star: np.ndarray, first: np.ndarray, tile: int) -> np.ndarray:
-    """SUMS over the common raters of each pair of movies (x, y): an array ``(sums, tile * tile)``.
+class Packed(NamedTuple):
+    """Ratings of one tile: the users in order, how many movies each rated, and these with their stars."""
 
-    ``first`` marks the ratings whose movies are the x of a pair; where all are marked, a pair is
-    counted once, with the lower movie as x.
-    """
-    same = first.all()
+    users: np.ndarray
+    counts: np.ndarray
+    movies: np.ndarray
+    stars: np.ndarray
+
+
+def packed(user: np.ndarray, movie: np.ndarray, star: np.ndarray) -> Packed:
     order = np.lexsort((movie, user))
-    user, movie, star, first = user[order], movie[order], star[order].astype(np.float64), first[order]
-    left, right = np.flatnonzero(first), np.arange(len(user)) if same else np.flatnonzero(~first)
-    begin = left + 1 if same else np.searchsorted(user[right], user[left])
-    count = np.searchsorted(user[right], user[left], side="right") - begin
-    sums = np.zeros((len(SUMS), tile * tile))
-    ends = count.cumsum()
-    start = 0
-    while start < len(left):
-        done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + CHUNK, side="right")))
+    users, counts = np.unique(user[order], return_counts=True)
+    return Packed(*(column.astype(kind) for column, kind in zip((users, counts, movie[order], star[order]), PACKED.values())))
+
+
+def add_pair_sums(sums: np.ndarray, one: Packed, other: Packed, tile: int) -> None:
+    """Adds SUMS over the common raters of each pair of movies (x of ``one``, y of ``other``) to an
+    array ``(sums, tile * tile)``. In a tile with itself a pair counts once, the lower movie as x."""
+    ends = other.counts.cumsum(dtype=np.int64)
+    if one is other:
+        begin = np.arange(1, len(one.movies) + 1)
+        count = np.repeat(ends, one.counts) - begin
+    else:
+        _, here, there = np.intersect1d(one.users, other.users, assume_unique=True, return_indices=True)
+        first, size = np.zeros((2, len(one.users)), np.int64)
+        first[here], size[here] = ends[there] - other.counts[there], other.counts[there]
+        begin, count = np.repeat(first, one.counts), np.repeat(size, one.counts)
+    done, start = count.cumsum(), 0
+    while start < len(count):
+        before = done[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(done, before + CHUNK, side="right")))
         each = count[start:stop]
-        a = np.repeat(left[start:stop], each)
-        b = right[np.arange(len(a)) + np.repeat(begin[start:stop] - each.cumsum() + each, each)]
-        x, y, pair = star[a], star[b], movie[a] * tile + movie[b]
-        for total, weight in zip(sums, (None, x, y, x * x, y * y, x * y)):
-            total += np.bincount(pair, weight, tile * tile)
+        a = np.repeat(np.arange(start, stop), each)
+        b = np.arange(len(a)) + np.repeat(begin[start:stop] - each.cumsum() + each, each)
+        pair = one.movies[a].astype(np.int64) * tile + other.movies[b]
+        x, y = one.stars[a].astype(np.float64), other.stars[b].astype(np.float64)
+        del a, b
+        sums[0] += np.bincount(pair, minlength=tile * tile)
+        for total, left, right in zip(sums[1:], (x, y, x, y, x), (1, 1, x, y, y)):
+            total += np.bincount(pair, left * right, tile * tile)
         start = stop
-    return sums
+
+
+def _pack(tile: int):
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches))
+        user, number, star = (rows.column(name).to_numpy() for name in ("user_id", "number", "rating"))
+        columns = [pa.array([column.tobytes()], pa.binary()) for column in packed(user, number % tile, star)]
+        yield pa.RecordBatch.from_arrays([*(pa.array([k.as_py()], pa.int32()) for k in key), *columns], names=["own", "part", *PACKED])
+
+    return run
 
 
 def _tile_sums(tile: int, least: int):
@@ -60,12 +94,21 @@ def _tile_sums(tile: int, least: int):
 
     def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low, high = key[0].as_py(), key[1].as_py()
-        rows = pa.Table.from_batches(list(batches))
-        user, number, star = (rows.column(name).to_numpy() for name in ("user_id", "number", "rating"))
-        sums = pair_sums(user, number % tile, star, number // tile == low, tile)
-        found = np.flatnonzero(sums[0] >= least)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(column.astype(np.int64)) for column in (low * tile + found // tile, high * tile + found % tile, *sums[:, found])], names=names)
+        parts: dict[int, dict[int, Packed]] = defaultdict(dict)
+        for batch in batches:
+            for own, part, *columns in zip(*(batch.column(name) for name in ("own", "part", *PACKED))):
+                parts[part.as_py()][own.as_py()] = Packed(*(
+                    np.frombuffer(column.as_buffer(), kind) for column, kind in zip(columns, PACKED.values())))
+        sums = np.zeros((len(SUMS), tile * tile))
+        while parts:
+            _, tiles = parts.popitem()
+            if low in tiles and high in tiles:
+                add_pair_sums(sums, tiles[low], tiles[high], tile)
+        every = np.flatnonzero(sums[0] >= least)
+        for start in range(0, max(1, len(every)), BATCH):
+            found = every[start : start + BATCH]
+            yield pa.RecordBatch.from_arrays([pa.array(column.astype(np.int64)) for column in (
+                low * tile + found // tile, high * tile + found % tile, *sums[:, found])], names=names)
 
     return run
 
@@ -76,16 +119,21 @@ def rating_sums(ratings: DataFrame, items: DataFrame, min_common: int = 1, tile:
 
     ``ratings`` holds one star for each user and movie; ``items`` is ``movie_id, number``.
     """
-    tiles = -(-items.count() // tile)
+    tiles = max(1, -(-items.count() // tile))
     path = scratch_path(ratings.sparkSession, "numbered-ratings")
-    ratings.join(items, "movie_id").select("user_id", "number", "rating").write.parquet(path)
+    ratings.join(items, "movie_id").select(F.coalesce("user_id", F.lit(NOBODY)).alias("user_id"), "number", "rating").write.parquet(path)
     rows = ratings.sparkSession.read.parquet(path)
-    shares = max(1, -(-2 * rows.count() // (max(1, tiles) * task_ratings)))
-    own = F.floor(F.col("number") / tile).cast("int")
-    spread = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(max(0, tiles - 1))))).select(
-        "user_id", "number", "rating", F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"),
-        F.pmod(F.xxhash64("user_id"), F.lit(shares)).alias("share"))
-    sums = spread.groupBy("low", "high", "share").applyInArrow(
+    size = rows.count()
+    shares = max(1, -(-2 * size // (tiles * task_ratings)))
+    parts = max(shares, -(-size // (tiles * PART_RATINGS)))
+    tile_parts = rows.withColumns({"own": F.floor(F.col("number") / tile).cast("int"),
+                                   "part": F.pmod(F.xxhash64("user_id"), F.lit(parts)).cast("int")}).groupBy("own", "part").applyInArrow(
+        _pack(tile), "own int, part int, " + ", ".join(f"{name} binary" for name in PACKED))
+    spread = tile_parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))).select(
+        "own", "part", *PACKED, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+        (F.col("part") % shares).alias("share"))
+    tasks = shares * tiles * (tiles + 1) // 2
+    sums = spread.repartition(min(2 * tasks, 2000), "low", "high", "share").groupBy("low", "high", "share").applyInArrow(
         _tile_sums(tile, min_common if shares == 1 else 1), ", ".join(f"{name} bigint" for name in ("a", "b", *SUMS)))
     if shares > 1:
         sums = sums.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in SUMS)).where(F.col("n") >= min_common)

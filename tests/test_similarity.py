@@ -2,9 +2,11 @@
 
 import itertools
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelstats.operators import similarity
@@ -63,3 +65,31 @@ def test_tiles_change_nothing_on_stored_ratings(spark):
 def test_no_ratings(spark):
     none = spark.createDataFrame([], "user_id bigint, movie_id bigint, rating int")
     assert similarity.similar_movies(none, none.select("movie_id")).count() == 0
+
+
+def test_many_parts_of_users_change_nothing(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    rated, movies = current_ratings(tables.ratings(spark, folder)), tables.movies(spark, folder)
+    found = []
+    for size in (similarity.PART_RATINGS, 500):
+        monkeypatch.setattr(similarity, "PART_RATINGS", size)
+        found.append(sorted(map(tuple, similarity.similar_movies(rated, movies, 10, 5, 64).collect())))
+    assert found[0] == found[1] and found[0]
+
+
+def test_memory_of_a_task_does_not_grow_with_its_ratings():
+    def peak(parts):
+        rng = np.random.default_rng(1)
+        columns = ["own", "part", *similarity.PACKED]
+        rows = []
+        for part in range(parts):
+            own = similarity.packed(rng.integers(0, 500, 50_000), rng.integers(0, 64, 50_000), rng.integers(1, 6, 50_000))
+            rows.append((0, part, *(column.tobytes() for column in own)))
+        batches = [pa.RecordBatch.from_pylist([dict(zip(columns, row))]) for row in rows]
+        tracemalloc.start()
+        for found in similarity._tile_sums(64, 1)((pa.scalar(0), pa.scalar(0)), iter(batches)):
+            assert found.num_rows <= similarity.BATCH
+        size = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return size
+    assert peak(8) < 1.2 * peak(1)
