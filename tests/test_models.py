@@ -97,6 +97,16 @@ def test_parameter_sweep_grid(spark):
     assert sweep["mse"].min() < scores["global average"]
 
 
+def test_parameter_sweep_fits_many_ratings_one_after_another(spark, monkeypatch):
+    train = spark.createDataFrame([(u, m, (u + m) % 5 + 1) for u in range(12) for m in range(9)], "user_id bigint, movie_id bigint, rating int")
+    workers, pool = [], factorization.ThreadPoolExecutor
+    monkeypatch.setattr(factorization, "ThreadPoolExecutor", lambda max_workers: workers.append(max_workers) or pool(max_workers))
+    for size in (10_000, 250, 50):
+        monkeypatch.setattr(factorization, "CONCURRENT_RATINGS", size)
+        assert factorization.als_sweep(train, train, (2,), (0.1, 0.2, 0.3), max_iter=1).count() == 3
+    assert workers == [3, 2, 1]
+
+
 def test_factors_take_ids_above_32_bits(spark):
     # Made-up ratings; the wide ids are the narrow ones moved up, so the stars must stay close.
     train = spark.range(400).selectExpr("id % 20 AS user_id", "id % 13 AS movie_id", "int(1 + (id % 20 + id % 13) % 5) AS rating")
