@@ -13,7 +13,9 @@ Alternating the two half-updates converges slowly when users and movies
 have many ratings, so the system is solved by conjugate gradients with a
 diagonal preconditioner.  Vectors are DataFrames keyed by ``(kind, id)``;
 a matrix-vector product is two joins and two aggregations over the
-per-pair table, and every iteration's state is checkpointed to the
+per-pair table.  That table is kept partitioned and sorted by user and the
+movies' values are broadcast (unless there are very many), so that an
+iteration shuffles vectors only, never pairs.  Every iteration's state is checkpointed to the
 session's checkpoint folder, so lineage stays short and a lost executor
 costs at most one iteration.
 """
@@ -24,17 +26,29 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from reelstats.session import materialize
 
 USER, MOVIE = "user", "movie"
 
 
-def _matvec(pairs: DataFrame, state: DataFrame) -> DataFrame:
+def _pairs_by_user(train: DataFrame, mu: float) -> DataFrame:
+    """``user_id, movie_id, c, s, g`` per user and movie, partitioned and sorted by user."""
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (train.groupBy("user_id", "movie_id")
+            .agg(F.count(F.lit(1)).cast("double").alias("c"),
+                 F.sum("rating").cast("double").alias("s"))
+            .withColumn("g", F.col("s") - F.col("c") * F.lit(mu))
+            .repartition(parts, "user_id").sortWithinPartitions("user_id"))
+
+
+def _matvec(pairs: DataFrame, state: DataFrame, few_movies: bool) -> DataFrame:
     """``kind, id, ap``: the system matrix times the state's ``p`` column."""
     pm = state.where(F.col("kind") == MOVIE).select(F.col("id").alias("movie_id"),
                                                     F.col("p").alias("pv"))
     pu = state.where(F.col("kind") == USER).select(F.col("id").alias("user_id"),
                                                    F.col("p").alias("pv"))
+    pm = F.broadcast(pm) if few_movies else pm
     to_users = (pairs.join(pm, "movie_id").groupBy("user_id")
                 .agg(F.sum(F.col("c") * F.col("pv")).alias("off"))
                 .select(F.lit(USER).alias("kind"), F.col("user_id").alias("id"), "off"))
@@ -67,11 +81,7 @@ def fit_joint_biases(train: DataFrame, reg_user: float = 10.0, reg_movie: float
     mu = train.agg(F.avg("rating").cast("double")).first()[0]
     if mu is None:
         return train.sparkSession.createDataFrame([], "kind string, id bigint, bias double")
-    pairs = (train.groupBy("user_id", "movie_id")
-             .agg(F.count(F.lit(1)).cast("double").alias("c"),
-                  F.sum("rating").cast("double").alias("s"))
-             .withColumn("g", F.col("s") - F.col("c") * F.lit(mu))
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    pairs = _pairs_by_user(train, mu).persist(StorageLevel.MEMORY_AND_DISK)
     users = pairs.groupBy("user_id").agg(F.sum("c").alias("n"), F.sum("g").alias("b")).select(
         F.lit(USER).alias("kind"), F.col("user_id").alias("id"),
         (F.lit(reg_user) + F.col("n")).alias("diag"), "b")
@@ -83,12 +93,13 @@ def fit_joint_biases(train: DataFrame, reg_user: float = 10.0, reg_movie: float
              .select("kind", "id", "diag", F.lit(0.0).alias("x"), F.col("b").alias("r"),
                      (F.col("b") / F.col("diag")).alias("p")))
     state = materialize(state)
+    few_movies = state.where(F.col("kind") == MOVIE).count() <= DEFAULT_MAX_BROADCAST_ROWS
     rz = _total(state, F.col("r") * F.col("r") / F.col("diag"))
     norm0 = rz ** 0.5
     iterations = 0
     cached: list[DataFrame] = []
     while iterations < max_iter and norm0 > 0.0 and rz ** 0.5 > rel_tol * norm0:
-        with_ap = _matvec(pairs, state).persist(StorageLevel.MEMORY_AND_DISK)
+        with_ap = _matvec(pairs, state, few_movies).persist(StorageLevel.MEMORY_AND_DISK)
         # This sum computes A p once and fills the cache that the rest reads.
         alpha = rz / _total(with_ap, F.col("p") * F.col("ap"))
         iterations += 1

@@ -104,3 +104,24 @@ def test_hot_user_is_split_across_tasks(spark):
                 spark.conf.set(k, v)
     assert sum(r.n for r in rows) == n
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_joint_offsets_never_shuffle_the_ratings_again(no_broadcast):
+    from reelstats.operators import biases
+    train = no_broadcast.range(1000).selectExpr("id % 50 user_id", "id % 70 movie_id", "cast(id % 5 + 1 as int) rating")
+    pairs = biases._pairs_by_user(train, 3.0).persist()
+    pairs.count()
+    state = no_broadcast.createDataFrame([("user", 1, 1.0, 1.0), ("movie", 1, 1.0, 1.0)], "kind string, id bigint, diag double, p double")
+    lines = _plan(biases._matvec(pairs, state, True)).splitlines()
+    pairs.unpersist()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    scans = [i for i, line in enumerate(lines) if "InMemoryTableScan" in line]
+    assert len(scans) == 2
+    for i in scans:
+        above, least = [], depth[i]
+        for k in range(i - 1, -1, -1):
+            if depth[k] < least:
+                above.append(lines[k])
+                least = depth[k]
+        first = next(line for line in above if "Exchange" in line or "Aggregate" in line)
+        assert "Aggregate" in first
