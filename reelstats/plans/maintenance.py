@@ -254,6 +254,8 @@ CURRENT_SCHEMA = T.StructType([
     T.StructField("rating", T.IntegerType()), T.StructField("ts", T.LongType()),
     T.StructField("received_at", T.TimestampType()),
 ])
+#: Events that one task sorts, about, when a large table is read.
+PART_ROWS = 1_000_000
 
 
 def merge_current_ratings(spark: SparkSession, events: DataFrame, table_root: str,
@@ -278,6 +280,9 @@ def merge_current_ratings(spark: SparkSession, events: DataFrame, table_root: st
 def current_ratings_table(spark: SparkSession, table_root: str) -> DataFrame:
     """``user_id, movie_id, rating, ts`` of the latest event of every user and movie."""
     events = versioned.read_changes(spark, table_root, CURRENT_SCHEMA).drop("v")
+    parts = -(-events.count() // PART_ROWS)
+    if parts > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        events = events.repartition(parts, "user_id", "movie_id")
     return rating_ops.latest_events(events).drop("received_at")
 
 

@@ -133,3 +133,15 @@ def test_current_ratings_ignore_batching_and_replays(spark, tmp_path):
     mt.merge_current_ratings(spark, ratings, once)
     assert_same_rows(_rows(mt.current_ratings_table(spark, root)),
                      _rows(mt.current_ratings_table(spark, once)))
+
+
+def test_large_current_ratings_are_read_in_parts_of_bounded_size(spark, tmp_path, monkeypatch):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions")) + 5
+    monkeypatch.setattr(mt, "PART_ROWS", 100)
+    events = spark.range(100 * parts).selectExpr("id AS user_id", "id % 7 AS movie_id", "3 AS rating", "id AS ts",
+                                                 "timestamp_seconds(id) AS received_at")
+    root = str(tmp_path / "table")
+    mt.merge_current_ratings(spark, events, root)
+    current = mt.current_ratings_table(spark, root)
+    assert current.rdd.getNumPartitions() == parts
+    assert_same_rows(_rows(current), [(i, i % 7, 3, i) for i in range(100 * parts)])
