@@ -2,10 +2,10 @@
 
 All pairs of movies with common raters count, also those of people who rated very many. The
 catalogue is cut into tiles of TILE movies and the users into parts. The ratings of a tile by a
-part of the users are packed into one row of arrays, which is sent to as many tasks as there are
-tiles. A task takes one pair of tiles and adds up the sums that a correlation needs, part by part,
-in arrays with one entry for each pair of movies. So pairs of ratings never leave the task, and its
-memory hardly grows with the ratings.
+part of the users are packed into one row of arrays. A task takes two groups of GROUP tiles. One
+pair of tiles after the other, it adds up the sums that a correlation needs, part by part, in arrays
+with one entry for each pair of movies. So pairs of ratings never leave the task, its memory hardly
+grows with the ratings, and a rating is sent to as many tasks as there are groups.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ TILE = 2048
 #: Ratings that a task takes about, that are packed into one row about, and pairs of ratings that
 #: a task expands at a time.
 TASK_RATINGS, PART_RATINGS, CHUNK = 64_000_000, 250_000, 1 << 21
+#: Tiles in a group, and ratings in it at most. Small catalogues and tiles with more ratings stay ungrouped: the
+#: first for enough tasks, the second for their memory. A larger group has more pairs to sort in one task.
+GROUP, GROUP_RATINGS = 2, 1_000_000
 #: Pairs of movies that a task returns at a time.
 BATCH = 1 << 16
 SUMS = ("n", "x", "y", "xx", "yy", "xy")
@@ -71,7 +74,7 @@ def add_pair_sums(sums: np.ndarray, one: Packed, other: Packed, tile: int) -> No
         a = np.repeat(np.arange(start, stop), each)
         b = np.arange(len(a)) + np.repeat(begin[start:stop] - each.cumsum() + each, each)
         pair = one.movies[a].astype(np.int64) * tile + other.movies[b]
-        x, y = one.stars[a].astype(np.float64), other.stars[b].astype(np.float64)
+        x, y = one.stars[a].astype(np.int32), other.stars[b].astype(np.int32)
         del a, b
         sums[0] += np.bincount(pair, minlength=tile * tile)
         for total, left, right in zip(sums[1:], (x, y, x, y, x), (1, 1, x, y, y)):
@@ -89,26 +92,26 @@ def _pack(tile: int):
     return run
 
 
-def _tile_sums(tile: int, least: int):
+def _tile_sums(tile: int, least: int, group: int = 1):
     names = ["a", "b", *SUMS]
 
     def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        low, high = key[0].as_py(), key[1].as_py()
-        parts: dict[int, dict[int, Packed]] = defaultdict(dict)
+        low, high = (range(k.as_py() * group, (k.as_py() + 1) * group) for k in key[:2])
+        tiles: dict[int, dict[int, Packed]] = defaultdict(dict)
         for batch in batches:
             for own, part, *columns in zip(*(batch.column(name) for name in ("own", "part", *PACKED))):
-                parts[part.as_py()][own.as_py()] = Packed(*(
+                tiles[own.as_py()][part.as_py()] = Packed(*(
                     np.frombuffer(column.as_buffer(), kind) for column, kind in zip(columns, PACKED.values())))
-        sums = np.zeros((len(SUMS), tile * tile))
-        while parts:
-            _, tiles = parts.popitem()
-            if low in tiles and high in tiles:
-                add_pair_sums(sums, tiles[low], tiles[high], tile)
-        every = np.flatnonzero(sums[0] >= least)
-        for start in range(0, max(1, len(every)), BATCH):
-            found = every[start : start + BATCH]
-            yield pa.RecordBatch.from_arrays([pa.array(column.astype(np.int64)) for column in (
-                low * tile + found // tile, high * tile + found % tile, *sums[:, found])], names=names)
+        sums = np.empty((len(SUMS), tile * tile))
+        for one, other in ((one, other) for one in low for other in high if one <= other and one in tiles and other in tiles):
+            sums.fill(0)
+            for part in tiles[one].keys() & tiles[other].keys():
+                add_pair_sums(sums, tiles[one][part], tiles[other][part], tile)
+            every = np.flatnonzero(sums[0] >= least)
+            for start in range(0, len(every), BATCH):
+                found = every[start : start + BATCH]
+                yield pa.RecordBatch.from_arrays([pa.array(column.astype(np.int64)) for column in (
+                    one * tile + found // tile, other * tile + found % tile, *sums[:, found])], names=names)
 
     return run
 
@@ -124,17 +127,20 @@ def rating_sums(ratings: DataFrame, items: DataFrame, min_common: int = 1, tile:
     ratings.join(items, "movie_id").select(F.coalesce("user_id", F.lit(NOBODY)).alias("user_id"), "number", "rating").write.parquet(path)
     rows = ratings.sparkSession.read.parquet(path)
     size = rows.count()
-    shares = max(1, -(-2 * size // (tiles * task_ratings)))
+    group = GROUP if tiles >= 4 * GROUP and size * GROUP <= tiles * GROUP_RATINGS else 1
+    groups = -(-tiles // group)
+    shares = max(1, -(-2 * size * group // (tiles * task_ratings)))
     parts = max(shares, -(-size // (tiles * PART_RATINGS)))
     tile_parts = rows.withColumns({"own": F.floor(F.col("number") / tile).cast("int"),
                                    "part": F.pmod(F.xxhash64("user_id"), F.lit(parts)).cast("int")}).groupBy("own", "part").applyInArrow(
         _pack(tile), "own int, part int, " + ", ".join(f"{name} binary" for name in PACKED))
-    spread = tile_parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))).select(
-        "own", "part", *PACKED, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-        (F.col("part") % shares).alias("share"))
-    tasks = shares * tiles * (tiles + 1) // 2
-    sums = spread.repartition(min(2 * tasks, 2000), "low", "high", "share").groupBy("low", "high", "share").applyInArrow(
-        _tile_sums(tile, min_common if shares == 1 else 1), ", ".join(f"{name} bigint" for name in ("a", "b", *SUMS)))
+    own_group = F.floor(F.col("own") / group).cast("int")
+    spread = tile_parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).select(
+        "own", "part", *PACKED, F.least(own_group, "other").alias("low"), F.greatest(own_group, "other").alias("high"))
+    task = F.expr(f"(high * (high + 1) div 2 + low) * {shares} + part % {shares}").cast("int")
+    tasks = shares * groups * (groups + 1) // 2
+    sums = spread.withColumn("task", task).repartitionById(min(tasks, 2000), "task").groupBy("low", "high", "task").applyInArrow(
+        _tile_sums(tile, min_common if shares == 1 else 1, group), ", ".join(f"{name} bigint" for name in ("a", "b", *SUMS)))
     if shares > 1:
         sums = sums.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in SUMS)).where(F.col("n") >= min_common)
     return sums

@@ -4,6 +4,7 @@ import itertools
 import random
 import tracemalloc
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,23 @@ def test_many_parts_of_users_change_nothing(spark, monkeypatch):
     assert found[0] == found[1] and found[0]
 
 
+def test_ratings_are_sent_to_few_tasks(spark, monkeypatch):
+    def received(*_):
+        def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = sum(batch.num_rows for batch in batches)
+            yield pa.RecordBatch.from_pydict({name: [rows] for name in ("a", "b", *similarity.SUMS)})
+        return run
+    movies = 32
+    rows = [(user, movie, 1 + (user + movie) % 5) for user in range(20) for movie in range(movies)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating int")
+    items = spark.createDataFrame([(movie, movie) for movie in range(movies)], "movie_id bigint, number int")
+    pairs = similarity.rating_sums(ratings, items, tile=2).collect()
+    assert sorted((row["a"], row["b"], row["n"]) for row in pairs) == [(a, b, 20) for a in range(movies) for b in range(a + 1, movies)]
+    monkeypatch.setattr(similarity, "_tile_sums", received)
+    tasks = similarity.rating_sums(ratings, items, tile=2).collect()
+    assert sum(row["n"] for row in tasks) == 16 * 8  # each of the 16 tiles goes to 8 tasks, not to 16
+
+
 def test_memory_of_a_task_does_not_grow_with_its_ratings():
     def peak(parts):
         rng = np.random.default_rng(1)
