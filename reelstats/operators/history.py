@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.ratings import RATING_COLUMNS, valid_ratings
 
 PAIR = ["user_id", "movie_id"]
 DAY = 86_400
+#: Share of all rows from which on a key is frequent; there are at most 1 / FREQUENT such keys.
+FREQUENT = 0.002
 
 
 def winning_events(events: DataFrame) -> DataFrame:
@@ -33,30 +35,31 @@ def rating_spans(winners: DataFrame) -> DataFrame:
     return begins.select(*PAIR, "rating", F.col("ts").alias("valid_from"), F.lead("ts").over(pair).alias("valid_to"))
 
 
-def _earlier(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Adds ``name_n`` and ``name_avg`` over the rows of the same key with a lesser ``ts``.
+def _earlier(rows: DataFrame, ratings: DataFrame, key: str, name: str, frequent: list[int]) -> DataFrame:
+    """Adds ``name_n`` and ``name_avg`` over the ``ratings`` of the same key with a lesser ``ts``.
 
-    Sums run in two steps, over the days of a key and within each day, so that the rows of a
-    popular key are spread over as many tasks as it has days.
+    The rows of a key are summed in one task. Those of a ``frequent`` key are summed in two steps,
+    over its days and within each day, and so spread over as many tasks as it has days.
     """
-    count, total = F.count("*"), F.sum("rating")
+    count, total, is_frequent = F.count("*"), F.sum("rating"), F.col(key).isin(frequent)
+    day = F.when(is_frequent, F.floor(F.col("ts") / DAY)).alias("day")
     days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    before = rows.groupBy(key, "day").agg(count.alias("n"), total.alias("total")).select(
+    before = ratings.where(is_frequent).groupBy(key, day).agg(count.alias("n"), total.alias("total")).select(
         key, "day", F.sum("n").over(days).alias("days_n"), F.sum("total").over(days).alias("days_total"))
     within = Window.partitionBy(key, "day").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
     sum_of = lambda of_days, of_day: F.coalesce(of_days, F.lit(0)) + F.coalesce(of_day, F.lit(0))
-    return (rows.join(before, [key, "day"])
+    return (rows.select("*", day).join(before, [key, "day"], "left")
             .withColumns({"n": sum_of(F.col("days_n"), count.over(within)), "total": sum_of(F.col("days_total"), total.over(within))})
             .select(*rows.columns, F.col("n").alias(f"{name}_n"), F.try_divide(F.col("total"), F.col("n")).alias(f"{name}_avg")))
 
 
 def with_past_means(ratings: DataFrame) -> DataFrame:
-    """The valid ratings with a time, each with the number and mean of earlier stars:
+    """The valid ratings with a time and both ids, each with the number and mean of earlier stars:
     ``movie_n, movie_avg, user_n, user_avg``.
 
     Earlier rows have a lesser ``ts``; those of the same second are not earlier. Repeated rows count
     every time. The means are NULL where there is no earlier row.
     """
-    day: Column = F.floor(F.col("ts") / DAY)
-    rows = valid_ratings(ratings).where(F.col("ts").isNotNull()).select(*RATING_COLUMNS, day.alias("day"))
-    return _earlier(_earlier(rows, "movie_id", "movie"), "user_id", "user").drop("day")
+    rows = valid_ratings(ratings).dropna(subset=["ts", *PAIR]).select(*RATING_COLUMNS)
+    movies, users = rows.freqItems(["movie_id", "user_id"], FREQUENT).first()
+    return _earlier(_earlier(rows, rows, "movie_id", "movie", movies), rows, "user_id", "user", users)

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from reelstats.operators import history as operators
 from reelstats.operators.history import rating_spans, winning_events, with_past_means
 from reelstats.operators.ratings import current_ratings
 from reelstats.plans import history
@@ -54,3 +55,24 @@ def test_past_means_of_written_out_rows(spark):
     assert sorted(map(tuple, found), key=str) == sorted([
         (3, 7, 3, -5, 0, None, 0, None), (1, 7, 4, 100, 1, 3.0, 0, None), (1, 7, 4, 100, 1, 3.0, 0, None),
         (2, 7, 1, 90_000, 3, 11 / 3, 0, None), (1, 8, 2, 90_001, 0, None, 2, 4.0), (1, 7, 5, 90_001, 4, 3.0, 2, 4.0)], key=str)
+
+
+def test_past_means_with_and_without_frequent_ids(spark, monkeypatch):
+    ratings, found = tables.ratings(spark, data_dir("sf0.001")), []
+    for share in (0.5, 0.0005):  # hardly any id is frequent, or every one
+        monkeypatch.setattr(operators, "FREQUENT", share)
+        found.append(rows_of(with_past_means(ratings).toPandas()))
+    assert_same_rows(*found)
+
+
+def test_past_means_leave_out_rows_without_an_id(spark):
+    rows = [(1, 7, 4, 100, day(1)), (None, 7, 1, 50, day(1)), (1, None, 2, 60, day(1)), (1, 7, 2, 200, None)]
+    found = with_past_means(spark.createDataFrame(rows, SCHEMA)).drop("received_at").collect()
+    assert set(map(tuple, found)) == {(1, 7, 4, 100, 0, None, 0, None), (1, 7, 2, 200, 1, 4.0, 1, 4.0)}
+    assert with_past_means(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_past_means_read_the_ratings_once_for_each_use(spark):
+    """The movies' means are not computed again for the users' sums."""
+    plan = with_past_means(tables.ratings(spark, data_dir("sf0.001")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2
